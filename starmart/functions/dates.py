@@ -19,10 +19,9 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
 
 
-def _rebuild_check(c: Column, parsed: Column, fmt: str) -> Column:
-    # A parsed date is real only when formatting it back gives the same numbers,
-    # which rejects day or month overflow whatever the parser's leniency.
-    return F.when(parsed.isNotNull() & (F.date_format(parsed, fmt) == c), parsed)
+def _real(parsed: Column) -> Column:
+    # The parser rejects impossible days and months; year 0 is not a calendar year either.
+    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def strict_date(c: str | Column = "Date") -> Column:
@@ -30,7 +29,7 @@ def strict_date(c: str | Column = "Date") -> Column:
     c = col_of(c)
     shaped = c.rlike(STRICT_DATE_PATTERN)
     parsed = F.try_to_date(c, "dd/MM/yyyy")
-    return F.when(shaped, _rebuild_check(c, parsed, "dd/MM/yyyy"))
+    return F.when(shaped, _real(parsed))
 
 
 def loose_date(c: str | Column = "Date") -> Column:
@@ -38,7 +37,7 @@ def loose_date(c: str | Column = "Date") -> Column:
     c = col_of(c)
     shaped = c.rlike(LOOSE_DATE_PATTERN)
     parsed = F.try_to_date(c, "d/M/yyyy")
-    return F.when(shaped, _rebuild_check(c, parsed, "d/M/yyyy"))
+    return F.when(shaped, _real(parsed))
 
 
 def iso_date(c: str | Column = "Date") -> Column:
@@ -46,7 +45,7 @@ def iso_date(c: str | Column = "Date") -> Column:
     c = col_of(c)
     shaped = c.rlike(ISO_DATE_PATTERN)
     parsed = F.try_to_date(c, "yyyy-MM-dd")
-    return F.when(shaped, _rebuild_check(c, parsed, "yyyy-MM-dd"))
+    return F.when(shaped, _real(parsed))
 
 
 def date_format_class(c: str | Column = "Date") -> Column:

@@ -55,7 +55,7 @@ WITH_RECORDS_SQL = f"""WITH current AS ({CURRENT_SQL}),
 vrec AS ({VEHICLE_RECORDS_SQL}),
 crec AS ({CASUALTY_RECORDS_SQL})"""
 
-STRICT_DATE_SQL = """CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+STRICT_DATE_SQL = """CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND right({c}, 4) <> '0000'
     THEN try_strptime({c}, '%d/%m/%Y')::DATE END"""
 
 

@@ -309,8 +309,10 @@ DATE_FORMAT_PROFILE_SQL = f"""
 SELECT CASE WHEN "Date" IS NULL THEN 'null'
             WHEN {_SD} IS NOT NULL THEN 'dd/MM/yyyy'
             WHEN regexp_full_match("Date", '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                 AND right("Date", 4) <> '0000'
                  AND try_strptime("Date", '%d/%m/%Y') IS NOT NULL THEN 'd/M/yyyy'
             WHEN regexp_full_match("Date", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                 AND left("Date", 4) <> '0000'
                  AND try_strptime("Date", '%Y-%m-%d') IS NOT NULL THEN 'yyyy-MM-dd'
             ELSE 'invalid' END AS date_class,
        count(*) AS "rows", min("Date") AS example
