@@ -47,6 +47,29 @@ def latest_per_key(df: DataFrame, key: str, latest: str, tiebreak: Sequence[str]
     return best.select(*out)
 
 
+def version_rank(columns: Sequence[str], latest: str) -> Column:
+    """Ordering struct of a row version: smaller means newer (latest first, then all columns ascending)."""
+    latest_first = F.struct(F.col(latest).isNull().alias("n"), (-F.unix_micros(F.col(latest))).alias("v"))
+    return F.struct(latest_first.alias("__latest"), *[_ascending_nulls_last(c).alias(c) for c in columns])
+
+
+def newer_versions(incoming: DataFrame, held: DataFrame | None, key: str, latest: str) -> DataFrame:
+    """The best incoming row per key, kept only where it replaces the held row (or the key is new).
+
+    This is the merge rule of an upsert into a table keyed by ``key``: a row
+    replaces the held one only when it is newer by ``version_rank``. The rule
+    is commutative and idempotent, so merging in any grouping or order, or
+    merging the same rows twice, ends in the same table.
+    """
+    best = latest_per_key(incoming, key, latest)
+    if held is None:
+        return best
+    rank = version_rank(incoming.columns, latest)
+    held_rank = held.select(key, rank.alias("__held"))
+    joined = best.withColumn("__new", rank).join(held_rank, key, "left")
+    return joined.where(F.col("__held").isNull() | (F.col("__new") < F.col("__held"))).select(*incoming.columns)
+
+
 def latest_per_key_sql(table: str, key: str, latest: str, columns: Sequence[str]) -> str:
     """DuckDB text of ``latest_per_key`` over ``table``, for checking the operator."""
     order = ", ".join(f'"{c}" ASC NULLS LAST' for c in columns)
