@@ -52,3 +52,43 @@ def test_salted_fact_equals_plain_fact(spark, odd_dir, duck_odd):
     # A tiny heavy-key threshold forces the catch-all accident through salt buckets.
     fact = wh.fact_accidents(spark, odd_dir, hot_key_rows=50)
     assert_same(fact, duck_odd, wh.FACT_ACCIDENTS_SQL)
+
+
+def _tables(spark, db):
+    from starmart.sources import catalog
+
+    return {k: sorted(map(tuple, catalog.read_table(spark, db, k).collect()), key=repr) for k in wh.DEFAULT_TABLES}
+
+
+def test_build_twice_leaves_identical_tables(spark, small_dir, duck_small):
+    db = "wh_twice"
+    first = wh.build_warehouse(spark, small_dir, database=db)
+    assert_same(first, duck_small, wh.BUILD_WAREHOUSE_SQL)
+    before = _tables(spark, db)
+    assert_same(wh.build_warehouse(spark, small_dir, database=db), duck_small, wh.BUILD_WAREHOUSE_SQL)
+    assert _tables(spark, db) == before
+    assert_same(spark.table(f"{db}.fact_accidents"), duck_small, wh.FACT_ACCIDENTS_SQL)
+
+
+def test_resume_after_an_interrupted_run(spark, small_dir, duck_small):
+    import os
+
+    from starmart.sources import catalog
+
+    db = "wh_resume"
+    location = catalog.ensure_database(spark, db).replace("file:", "")
+    # What a stopped run may leave: a table with another schema, a partial table,
+    # a view in a table's place, and files the catalog does not know about.
+    catalog.overwrite_table(spark.createDataFrame([("x",)], "junk string"), db, "dim_roads")
+    catalog.overwrite_table(spark.range(3).toDF("Driver_ID"), db, "dim_drivers")
+    spark.sql(f"CREATE VIEW {db}.dim_dates AS SELECT 1 AS one")
+    for name in ("fact_accidents", "dim_places"):
+        os.makedirs(f"{location}/{name}", exist_ok=True)
+        with open(f"{location}/{name}/part-00000.csv", "w") as f:
+            f.write("left,over\n")
+    result = wh.resume_warehouse_refresh(spark, small_dir, database=db)
+    assert_same(result, duck_small, wh.BUILD_WAREHOUSE_SQL)
+    sqls = {"dim_roads": wh.DIM_ROADS_SQL, "dim_conditions": wh.DIM_CONDITIONS_SQL, "dim_places": wh.DIM_PLACES_SQL,
+            "dim_dates": wh.DIM_DATES_SQL, "dim_drivers": wh.DIM_DRIVERS_SQL, "fact_accidents": wh.FACT_ACCIDENTS_SQL}
+    for name, sql in sqls.items():
+        assert_same(catalog.read_table(spark, db, name), duck_small, sql)
