@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import ensure_checkpointing
+
 
 def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 10_000,
                max_buckets: int = 100_000) -> DataFrame:
@@ -42,7 +44,9 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    heavy = F.broadcast(heavy_keys(big, key, min_rows, max_keys))
+    ensure_checkpointing(big.sparkSession)
+    # At most ``max_keys`` rows: materialised once on reliable storage, used by both sides.
+    heavy = F.broadcast(heavy_keys(big, key, min_rows, max_keys).checkpoint(eager=True))
     if salt is None:
         salt = F.xxhash64(*[F.col(c) for c in big.columns], F.rand(11))
     bucket_of_row = F.pmod(salt.cast("bigint"), F.col("__buckets").cast("bigint"))

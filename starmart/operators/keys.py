@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import ensure_checkpointing
@@ -46,10 +46,14 @@ def positional_ids(df: DataFrame, order: Sequence[str], id_col: str, partitions:
     )
     part = F.shiftright(F.col("__raw"), _POSITION_BITS)
     sizes = numbered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    # One row per range partition: bounded by ``partitions``, safe to broadcast.
-    keyed = numbered.join(F.broadcast(offsets), part == F.col("__part"))
+    # One row per range partition, so bounded by ``partitions``: gathered once,
+    # turned into running offsets, and broadcast back as a small local table.
+    offsets, total = [], 0
+    for row in sorted(sizes.collect()):
+        offsets.append((row["__part"], total))
+        total += row["__n"]
+    offset_table = spark.createDataFrame(offsets, "__part long, __offset long")
+    keyed = numbered.join(F.broadcast(offset_table), part == F.col("__part"))
     position = F.col("__raw").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     return keyed.withColumn(id_col, (F.col("__offset") + position).cast("bigint")).drop("__raw", "__part", "__offset")
 
