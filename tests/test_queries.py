@@ -5,9 +5,29 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same
 
-from starmart.plans import publish, quality, records, reports, spatial
+from starmart.plans import publish, quality, records, reports, spatial, steps
 
 CASES = [
+    (steps.project_columns, steps.PROJECT_COLUMNS_SQL),
+    (steps.rename_columns, steps.RENAME_COLUMNS_SQL),
+    (steps.derive_column, steps.DERIVE_COLUMN_SQL),
+    (steps.drop_join_key, steps.DROP_JOIN_KEY_SQL),
+    (steps.predicate_equals, steps.PREDICATE_EQUALS_SQL),
+    (steps.predicate_between, steps.PREDICATE_BETWEEN_SQL),
+    (steps.predicate_less_than, steps.PREDICATE_LESS_THAN_SQL),
+    (steps.predicate_in_list, steps.PREDICATE_IN_LIST_SQL),
+    (steps.predicate_and, steps.PREDICATE_AND_SQL),
+    (steps.case_when, steps.CASE_WHEN_SQL),
+    (steps.join_accident_casualties, steps.JOIN_ACCIDENT_CASUALTIES_SQL),
+    (steps.join_accident_drivers, steps.JOIN_ACCIDENT_DRIVERS_SQL),
+    (steps.distinct_rows, steps.DISTINCT_ROWS_SQL),
+    (steps.recode_sentinel, steps.RECODE_SENTINEL_SQL),
+    (steps.composite_key, steps.COMPOSITE_KEY_SQL),
+    (steps.date_parts, steps.DATE_PARTS_SQL),
+    (steps.driver_age_band, steps.DRIVER_AGE_BAND_SQL),
+    (steps.vehicle_age_band, steps.VEHICLE_AGE_BAND_SQL),
+    (steps.driver_type, steps.DRIVER_TYPE_SQL),
+    (steps.surrogate_key, steps.SURROGATE_KEY_SQL),
     (records.current_accidents, records.CURRENT_ACCIDENTS_SQL),
     (records.dedupe_vehicles, records.DEDUPE_VEHICLES_SQL),
     (records.dedupe_casualties, records.DEDUPE_CASUALTIES_SQL),
