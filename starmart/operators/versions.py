@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -109,9 +109,13 @@ def version_changes(df: DataFrame, key: str, loaded: str, ignore: Sequence[str])
 
     Rows that repeat the same content at the same load time sit next to each
     other in that order, so they are first collapsed by an aggregation that
-    combines map-side; only distinct (load time, content) versions reach the
-    per-key window.
+    combines map-side. The remaining versions are numbered in one global order
+    by a range-partitioned sort, and each is joined to the version numbered
+    just before it: a join on unique positions, so an accident with a very
+    long history is spread over many tasks instead of one window.
     """
+    from starmart.operators.keys import positional_ids
+
     content = [c for c in df.columns if c not in ignore]
     others = [c for c in ignore if c != loaded]
     # Within one (content, load time) group the first row in order is the one
@@ -119,15 +123,16 @@ def version_changes(df: DataFrame, key: str, loaded: str, ignore: Sequence[str])
     first_of = [F.min(_ascending_nulls_last(c)).alias(c) for c in others]
     collapsed = df.groupBy(*content, loaded).agg(*first_of)
     collapsed = collapsed.select(*content, loaded, *[F.col(f"{c}.v").alias(c) for c in others])
-    order = [F.col(loaded).asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in df.columns if c != loaded]
-    w = Window.partitionBy(key).orderBy(*order)
+    order = [key, loaded] + [c for c in df.columns if c not in (key, loaded)]
+    numbered = positional_ids(collapsed, order, "__pos")
     compared = [c for c in sorted(content) if c != key]
-    prev = {c: F.lag(F.col(c)).over(w) for c in compared}
-    is_first = F.row_number().over(w) == 1
+    before = numbered.select((F.col("__pos") + 1).alias("__pos"), F.col(key).alias("__prev_key"),
+                             *[F.col(c).alias(f"__prev_{c}") for c in compared])
+    paired = numbered.join(before, "__pos", "left")
     changed = F.filter(
-        F.array(*[F.when(~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in compared]),
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in compared]),
         lambda x: x.isNotNull(),
     )
-    flagged = collapsed.select(key, loaded, *others, is_first.alias("__first"), changed.alias("changed_columns"))
-    return flagged.where(~F.col("__first") & (F.size("changed_columns") > 0)).drop("__first")
+    follows = F.coalesce(F.col("__prev_key") == F.col(key), F.lit(False))
+    flagged = paired.where(follows).select(key, loaded, *others, changed.alias("changed_columns"))
+    return flagged.where(F.size("changed_columns") > 0)
