@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 
-# Header spellings used by the original landing files for columns that the
+# Header spellings used by older landing files for columns that the
 # record tables spell plainly (plain name -> accepted alternatives).
 HEADER_ALIASES = {
     "Local_Authority_District": ["Local_Authority_(District)"],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from oracle import assert_same
+from compare import assert_same
 
 from starmart.plans import publish, quality, records, reports, spatial, steps
 
