@@ -28,6 +28,8 @@ from starmart import schemas
 from starmart.functions import codes, dates
 from starmart.operators.joins import salted_join
 from starmart.operators.keys import positional_ids
+from starmart.operators.versions import distinct_records
+from starmart.plans.common import WITH_RECORDS_SQL, current_accident_rows
 from starmart.sources import catalog
 from starmart.sources.csv_scan import select_by_name
 from starmart.sources.tables import read_table
@@ -214,6 +216,19 @@ def fact_accidents(spark: SparkSession, data_dir: str, hot_key_rows: int = HOT_K
     return accident_fact(scan_accidents(spark, data_dir), keyed, scan_casualties(spark, data_dir), hot_key_rows)
 
 
+def current_fact_accidents(spark: SparkSession, data_dir: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The accident fact over current accident versions and distinct vehicle and casualty records.
+
+    The fact over raw inputs repeats an accident's rows for every version and
+    copy received; this one counts each accident once, as reports need.
+    """
+    raw = {n: read_table(spark, data_dir, n) for n in ("accidents", "vehicles", "casualties")}
+    accidents = accident_input(current_accident_rows(raw["accidents"]))
+    vehicles = vehicle_input(distinct_records(raw["vehicles"], schemas.LOAD_COLUMNS))
+    casualties = casualty_input(distinct_records(raw["casualties"], schemas.LOAD_COLUMNS))
+    return accident_fact(accidents, key_vehicles(vehicles), casualties, hot_key_rows)
+
+
 def warehouse_tables(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
                      hot_key_rows: int = HOT_KEY_ROWS) -> dict[str, DataFrame]:
     """The six tables from bound inputs, sharing one Driver_ID assignment; fact last."""
@@ -372,3 +387,13 @@ UNION ALL SELECT 'dim_dates', count(*) FROM ({DIM_DATES_SQL})
 UNION ALL SELECT 'dim_drivers', count(*) FROM vehicles
 UNION ALL SELECT 'fact_accidents', count(*) FROM ({FACT_ACCIDENTS_SQL})
 """
+
+
+def _current_fact_sql() -> str:
+    body = FACT_ACCIDENTS_SQL.strip()
+    body = body.replace("FROM vehicles", "FROM vrec").replace("FROM casualties", "FROM crec")
+    body = body.replace("FROM accidents", "FROM current")
+    return WITH_RECORDS_SQL + ",\n" + body[len("WITH "):]
+
+
+CURRENT_FACT_ACCIDENTS_SQL = _current_fact_sql()

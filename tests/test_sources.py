@@ -29,7 +29,7 @@ def test_columns_bind_by_name_in_any_order_and_case(spark, tmp_path):
         "Age_of_Vehicle"]
 
 
-def test_original_header_spellings_are_accepted(spark, tmp_path):
+def test_older_header_spellings_are_accepted(spark, tmp_path):
     header = ("Accident_Index,Longitude,Latitude,Accident_Severity,Number_of_Vehicles,Number_of_Casualties,Date,"
               "Day_of_Week,Local_Authority_(District),Local_Authority_(Highway),1st_Road_Class,1st_Road_Number,"
               "Road_Type,Speed_limit,Light_Conditions,Weather_Conditions,Road_Surface_Conditions")

@@ -15,6 +15,7 @@ CASES = [
     (wh.dim_drivers, wh.DIM_DRIVERS_SQL),
     (wh.casualty_averages, wh.CASUALTY_AVERAGES_SQL),
     (wh.fact_accidents, wh.FACT_ACCIDENTS_SQL),
+    (wh.current_fact_accidents, wh.CURRENT_FACT_ACCIDENTS_SQL),
     (wh.scan_accidents, wh.SCAN_ACCIDENTS_SQL),
     (wh.scan_vehicles, wh.SCAN_VEHICLES_SQL),
     (wh.scan_casualties, wh.SCAN_CASUALTIES_SQL),
