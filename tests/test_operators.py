@@ -53,8 +53,10 @@ def test_positional_ids_follow_the_sort_with_nulls_last(spark):
     keyed = [tuple(r) for r in positional_ids(df, ["a", "b"], "id", partitions=4).collect()]
     assert sorted(r[2] for r in keyed) == list(range(200))
     by_id = [r[:2] for r in sorted(keyed, key=lambda r: r[2])]
-    key = lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or 0)
-    assert by_id == sorted(by_id, key=key)
+    def nulls_last(r):
+        return (r[0] is None, r[0] or "", r[1] is None, r[1] or 0)
+
+    assert by_id == sorted(by_id, key=nulls_last)
 
 
 def test_salted_join_equals_plain_join(spark):
