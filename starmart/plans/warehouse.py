@@ -20,6 +20,7 @@ columns, which is cheaper than holding whole inputs in memory at scale.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -248,16 +249,21 @@ def refresh_warehouse(accidents: DataFrame, vehicles: DataFrame, casualties: Dat
     """Replace the six catalog tables from the raw inputs and report their row counts.
 
     Columns are bound by name, the database is created if missing, each table
-    is replaced with its schema, and the fact is written last so that a
-    failure never leaves a fact pointing at dimensions of an older run.
+    is replaced with its schema, and the fact is written last, after every
+    dimension, so that a failure never leaves a fact pointing at dimensions of
+    an older run.
     Returns ``(table_name, row_count)`` read back from the catalog.
     """
     names = {**DEFAULT_TABLES, **(tables or {})}
     built = warehouse_tables(accident_input(accidents), vehicle_input(vehicles), casualty_input(casualties),
                              hot_key_rows)
     catalog.ensure_database(accidents.sparkSession, database)
-    for key, df in built.items():
-        catalog.overwrite_table(df, database, names[key])
+    # The dimensions do not depend on each other: write them as concurrent jobs
+    # that share the cluster, then the fact, only once every dimension is in place.
+    dims = [k for k in built if k != "fact_accidents"]
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        list(pool.map(lambda k: catalog.overwrite_table(built[k], database, names[k]), dims))
+    catalog.overwrite_table(built["fact_accidents"], database, names["fact_accidents"])
     spark = accidents.sparkSession
     counts = [
         catalog.read_table(spark, database, names[key]).agg(F.count(F.lit(1)).alias("row_count"))
