@@ -55,12 +55,12 @@ def test_value_that_does_not_convert_is_an_error(spark, tmp_path):
 
 def test_inferred_types(spark, tmp_path):
     path = write(str(tmp_path / "i.csv"),
-                 "id,small,big,real,when,text,empty\n"
-                 "201501000000001,1,3000000000,1.5,2015-01-17T03:00:00.000000Z,a,\n"
-                 "201501000000002,-1,1,2,2015-01-18T03:00:00.000000Z,b,\n")
+                 "id,small,big,real,when,text,empty,wide\n"
+                 "201501000000001,1,3000000000,1.5,2015-01-17T03:00:00.000000Z,a,,123456789012345678901234\n"
+                 "201501000000002,-1,1,2,2015-01-18T03:00:00.000000Z,b,,1\n")
     got = [tuple(r) for r in inferred_types(spark, path).collect()]
     assert got == [("id", "bigint"), ("small", "int"), ("big", "bigint"), ("real", "double"),
-                   ("when", "timestamp"), ("text", "string"), ("empty", "string")]
+                   ("when", "timestamp"), ("text", "string"), ("empty", "string"), ("wide", "double")]
 
 
 def test_overwrite_replaces_rows_and_schema_despite_leftover_files(spark, tmp_path):
