@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
 from starmart.functions import dates
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.versions import latest_per_key, version_rank
 from starmart.plans.quality import flag_accidents
 from starmart.sources.epoch_log import EpochLog
@@ -172,7 +173,8 @@ def stream_daily_counts_watermark(rows: DataFrame, output_dir: str, checkpoint_d
         if before is not None:
             earlier = F.greatest(F.coalesce(earlier, F.lit(before)), F.lit(before))
         marks = extracts.withColumn("watermark", F.date_sub(earlier, delay_days))
-        judged = batch.join(F.broadcast(marks.select("Source_File", "watermark")), "Source_File")
+        # One row per extract of the batch; broadcast after a size check.
+        judged = batch.join(broadcast_if_small(marks.select("Source_File", "watermark"), 1_000_000), "Source_File")
         late = F.col("watermark").isNotNull() & (F.col("event_date") < F.col("watermark"))
         counts = judged.where(~late).groupBy("Police_Force", "event_date").agg(F.count(F.lit(1)).alias("accidents"))
         dropped = judged.where(late).agg(F.count(F.lit(1)).alias("late_rows"))
