@@ -93,3 +93,17 @@ def test_resume_after_an_interrupted_run(spark, small_dir, duck_small):
             "dim_dates": wh.DIM_DATES_SQL, "dim_drivers": wh.DIM_DRIVERS_SQL, "fact_accidents": wh.FACT_ACCIDENTS_SQL}
     for name, sql in sqls.items():
         assert_same(catalog.read_table(spark, db, name), duck_small, sql)
+
+
+def test_fact_keys_resolve_in_their_dimensions(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    tables = wh.warehouse_tables(wh.scan_accidents(spark, odd_dir), wh.scan_vehicles(spark, odd_dir),
+                                 wh.scan_casualties(spark, odd_dir))
+    fact = tables["fact_accidents"]
+    assert fact.join(tables["dim_drivers"], "Driver_ID", "left_anti").count() == 0
+    keyed_conditions = fact.where(F.col("Conditions_ID").isNotNull())
+    assert keyed_conditions.join(tables["dim_conditions"], "Conditions_ID", "left_anti").count() == 0
+    assert tables["dim_places"].count() == spark.read.parquet(f"{odd_dir}/accidents.parquet").count()
+    assert tables["dim_drivers"].count() == spark.read.parquet(f"{odd_dir}/vehicles.parquet").count()
+    assert tables["dim_drivers"].select("Driver_ID").distinct().count() == tables["dim_drivers"].count()
