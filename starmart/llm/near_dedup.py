@@ -46,23 +46,29 @@ _LOG_C = np.log(_rng.gamma(2, 1, _POOL)).astype(np.float32)
 _FACTORS = _rng.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class Shingles:
-    """Weighted shingles of texts; remembers the hashes of words it has met."""
-
-    def __init__(self, idf: np.ndarray | None = None, max_words: int = 500_000):
-        self.idf, self.max_words, self.words = idf, max_words, {}
+class WordHashes(dict):
+    """64-bit hashes of words, remembered for the next text."""
 
-    def _hash(self, word: str) -> int:
-        if (value := self.words.get(word)) is None:
-            if len(self.words) >= self.max_words:
-                self.words.clear()
-            value = self.words[word] = xxhash.xxh3_64_intdigest(word)
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 500_000:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
+
+_HASHES = WordHashes()  # one for each worker process, kept from task to task
+
+
+class Shingles:
+    """Weighted shingles of texts."""
+
+    def __init__(self, idf: np.ndarray | None = None):
+        self.idf = idf
+
     def counted(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Different shingles, ascending, and how often each occurs. Shorter texts are one shingle."""
         words = WORD.findall((text or "").lower())
-        hashes = np.fromiter(map(self._hash, words), np.uint64, len(words))
+        hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
         if not words:
             return hashes, np.zeros(0, np.int64)
         size = min(SHINGLE_WORDS, len(words))
@@ -118,11 +124,12 @@ def shingle_idf(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], total))],
                                          ["bucket", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    found = dict(zip(rows["bucket"], rows["n"], strict=True))
-    total = max(1, found.pop(-1, 0))
+    rows = docs.select("text").mapInArrow(count, "bucket long, n long")
+    rows = rows.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    bucket, n = rows["bucket"].to_numpy(), rows["n"].to_numpy()
+    total = max(1, int(n[bucket < 0].sum()))
     frequency = np.ones(1 << BUCKET_BITS)
-    frequency[list(found)] = list(found.values())
+    frequency[bucket[bucket >= 0]] = n[bucket >= 0]
     return np.log1p(total / frequency)
 
 

@@ -15,7 +15,8 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,24 @@ from starmart.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-#: Python splits words at these, the tokenizer does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Texts with these go through the tokenizer whole: Python splits words at some of them and it does not,
+#: zero bytes separate words below, and special tokens are marked by angle brackets.
+UNUSUAL = re.compile("[\x00\x1c-\x1f<>]")
+#: Marks that the tokenizer takes together; without them, full stops and commas always stand alone.
+DOUBLE = re.compile(r"[^\w\s][.,]|_[.,]")
+
+
+def _split(text: str) -> list[str]:
+    """Words of a text in lower case, mostly without the marks after them."""
+    # A capital sigma is lowered by itself, as the tokenizer does, not as the end of a word.
+    text = text.replace("\u03a3", "\u03c3").lower()
+    if not DOUBLE.search(text):
+        text = text.replace(". ", " . ").replace(", ", " , ").replace(".\n", " . ")
+    return text.split()
 
 
 class WordEncoder:
-    """Token ids of whole texts, for tokenizers whose tokens never cross white space.
+    """Token ids of whole texts, for tokenizers whose tokens never cross white space or case.
 
     Each different word is encoded once and looked up afterwards, which gives
     the same ids several times faster.
@@ -44,40 +57,52 @@ class WordEncoder:
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
+        self.separator = self._ids("\0")
+        if len(self.separator) != 1:
+            raise ValueError("the tokenizer needs one token for a zero byte between spaces")
         self._forget()
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > self.max_words:
-            self._forget()
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.starts = np.append(self.starts, len(self.pool) + np.cumsum(lengths) - lengths)
-        self.lengths = np.append(self.lengths, lengths)
-        self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())))
+        ids = self._ids(" \0 ".join([*words, ""]))
+        ends = np.flatnonzero(ids == self.separator[0])
+        starts = np.append(0, ends[:-1] + 1)
+        self.starts = np.append(self.starts, starts + len(self.pool))
+        self.lengths = np.append(self.lengths, ends - starts)
+        self.pool = np.append(self.pool, ids)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens; NULL counts as empty."""
-        words = [SEPARATORS.sub("_", t).split() if t else [] for t in texts]
-        different = set(chain.from_iterable(words))
-        if new := [w for w in different if w not in self.known]:
-            self._learn(new)
-            if len(self.known) == len(new):  # the rest was forgotten
-                self._learn([w for w in different if w not in self.known])
-        for text, row in zip(texts, words, strict=True):
-            if text and SEPARATORS.search(text):
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-                continue
-            codes = np.fromiter(map(self.known.__getitem__, row), np.int64, len(row))
-            lengths = self.lengths[codes]
-            ends = np.cumsum(lengths)
-            total = int(ends[-1]) if len(ends) else 0
-            yield self.pool[np.repeat(self.starts[codes] - ends + lengths, lengths) + np.arange(total)]
+        if len(self.known) > self.max_words:
+            self._forget()
+        whole = [bool(t and UNUSUAL.search(t)) for t in texts]
+        words = [[] if w or not t else _split(t) for t, w in zip(texts, whole, strict=True)]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        flat = list(chain.from_iterable(words))
+        codes = np.fromiter(map(self.known.get, flat, repeat(-1)), np.int64, len(flat))
+        if len(new := np.flatnonzero(codes < 0)):
+            self._learn(list({flat[i] for i in new}))
+            codes[new] = [self.known[flat[i]] for i in new]
+        lengths = self.lengths[codes]
+        ends = np.cumsum(lengths)
+        ids = self.pool[np.repeat(self.starts[codes] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        bounds = np.append(0, ends)[np.append(0, np.cumsum(sizes))]
+        for i, text in enumerate(texts):
+            yield self._ids(text) if whole[i] else ids[bounds[i]:bounds[i + 1]]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process; it keeps its words from task to task."""
+    return WordEncoder(path)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -90,7 +115,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUEN
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             texts = batch["text"].to_pylist()

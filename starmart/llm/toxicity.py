@@ -54,6 +54,7 @@ class WordScores(dict):
         for feature in _features(word):
             toxic, clean = self.counts.get(feature, (0, 0))
             rate = (toxic + PRIOR * rate) / (toxic + clean + PRIOR)
+        rate = min(max(rate, 1e-6), 1 - 1e-6)
         score = math.log(rate / (1 - rate)) - math.log(self.base / (1 - self.base)) - DRIFT
         if len(self) >= self.max_kept:
             self.clear()
@@ -150,11 +151,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts_per_class: int =
     counted = (texts.join(first, "doc_id").select("text", "toxic")
                .mapInArrow(_count_features, "feature string, toxic long, clean long")
                .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-               .where("toxic + clean >= 3").toPandas())
-    words = counted[counted["feature"].str.endswith(" ")]
-    toxic, clean = int(words["toxic"].sum()), int(words["clean"].sum())
-    counts = dict(zip(counted["feature"], zip(counted["toxic"].tolist(), counted["clean"].tolist(), strict=True),
-                      strict=True))
+               .where("toxic + clean >= 3").toArrow())
+    columns = [c.to_pylist() for c in counted.columns]
+    counts = {f: (t, c) for f, t, c in zip(*columns, strict=True)}
+    words = [n for f, n in counts.items() if f.endswith(" ")]
+    toxic, clean = sum(n[0] for n in words), sum(n[1] for n in words)
     if not toxic or not clean:
         share = known.agg(F.avg("toxic")).first()[0] or 0.0
         return ToxicityModel({}, 0.5, slope=0.0, intercept=math.log((share + 1e-6) / (1 - share + 1e-6)))
@@ -174,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts_per_class: int =
                 "segments": ([r[1] for r in rows], pa.list_(pa.float64()))})
 
     rows = texts.join(second, "doc_id").select("text", "toxic").mapInArrow(
-        best, "toxic int, n int, segments array<double>").toPandas()
+        best, "toxic int, n int, segments array<double>").toArrow().to_pandas()
     _calibrate(model, rows)
     return model
 
