@@ -28,6 +28,8 @@ from starmart.sources.tables import read_table
 #: A clause or line with the punctuation and white space after it; these parts make up the whole text.
 LINE = re.compile(r"[^\n.,;:!?]*[.,;:!?]*[^\S\n]*\n?", re.ASCII)
 WINDOW = 3
+#: Size of the bitmap of repeated chunks: 16 MB.
+FILTER_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,17 +48,20 @@ def chunk_lines(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndar
     if not len(lines):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    rolling = lines * MIX + np.roll(lines, 1) * np.uint64(3)
+    first = np.cumsum(sizes) - sizes
+    previous = np.roll(lines, 1)
+    previous[first[sizes > 0]] = 0
+    rolling = lines * MIX + previous * np.uint64(3)
     rolling ^= rolling >> np.uint64(29)
     cut = np.zeros(len(lines), bool)  # after this line
     if len(lines) >= WINDOW:
         runs = np.lib.stride_tricks.sliding_window_view(rolling, WINDOW)
-        cut[np.argmin(runs, axis=1) + np.arange(len(runs))] = True
+        lowest = np.argmin(runs, axis=1) + np.arange(len(runs))
+        cut[lowest[owner[:len(runs)] == owner[WINDOW - 1:]]] = True  # runs within one text
     cut[np.cumsum(sizes[sizes > 0]) - 1] = True
     starts = np.append(0, np.flatnonzero(cut)[:-1] + 1)
     place = np.arange(len(lines)) - np.repeat(starts, np.diff(np.append(starts, len(lines))))
     mixed = (lines ^ (lines >> np.uint64(31))) * (MIX + np.uint64(2) * place.astype(np.uint64) * MIX + np.uint64(2))
-    first = np.cumsum(sizes) - sizes
     return owner[starts], starts - first[owner[starts]], np.add.reduceat(mixed, starts)
 
 
@@ -65,62 +70,80 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch["text"].to_pylist()
         for a, b in slices(texts):
             owner, _, hashes = chunk_lines([split_lines(t) for t in texts[a:b]])
-            number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"].take(pa.array(owner + a)), pa.array(number.astype(np.int32)),
-                 pa.array(hashes.view(np.int64))], ["key", "chunk", "hash"])
+            order = np.lexsort((hashes, owner))
+            owner, hashes = owner[order], hashes[order]
+            new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[:len(order)]  # once per text
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64))], ["hash"])
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bit for each ``hash``, in words of 64. Its size is fixed; hashes with equal first bits share one."""
+    words = (hashes.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit"))
+             .groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow())
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _spans(lines: list[str], starts: list[int], repeated: set[int]) -> Iterator[tuple[int, int]]:
+def _spans(lines: list[str], starts: list[int], repeated: list[bool]) -> Iterator[tuple[int, int]]:
     """Ranges of lines to compare: repeated chunks, and pairs of lines in the chunks beside them."""
     ends = [*starts[1:], len(lines)]
     for c in range(len(starts)):
-        if c in repeated:
+        if repeated[c]:
             yield starts[c], ends[c]
-        elif c - 1 in repeated or c + 1 in repeated:
+        elif c and repeated[c - 1] or any(repeated[c + 1:c + 2]):
             for i in range(max(0, starts[c] - 1), min(len(lines) - 1, ends[c])):
                 yield i, i + 2
 
 
-def _span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, keys, found = (batch[c].to_pylist() for c in ("text", "key", "chunks"))
-        for a, b in slices(texts):
-            rows: tuple[list, list, list, list] = ([], [], [], [])
-            split = [split_lines(t) for t in texts[a:b]]
-            owner, first, _ = chunk_lines(split)
-            for i, lines in enumerate(split):
-                starts = first[np.searchsorted(owner, i):np.searchsorted(owner, i, side="right")].tolist()
-                at = np.cumsum([0, *map(len, lines)]).tolist()
-                for s, e in _spans(lines, starts, set(found[a + i])):
-                    for column, value in zip(rows, (keys[a + i], at[s], at[e], texts[a + i][at[s]:at[e]].strip()),
-                                             strict=True):
-                        column.append(value)
-            yield from record_batches({"key": (rows[0], pa.int64()), "start": (rows[1], pa.int32()),
-                                       "end": (rows[2], pa.int32()), "passage": (rows[3], pa.string())})
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(key, spans)``: the parts of each text that an earlier document also has.
 
     ``docs`` has ``key`` (a number for each different document; smaller is
     earlier) and ``text``. ``spans`` is an array of ``start`` and ``end``.
+
+    Which chunks several documents have goes to the tasks as a bitmap of fixed
+    size, so texts are not shuffled for it. The bitmap only saves work: what it
+    lets through is compared as text.
     """
     spark = docs.sparkSession
-    path = new_work_dir(spark, "line-chunks")
-    docs.select("key", "text").mapInArrow(_chunk_rows, "key long, chunk int, hash long").write.parquet(path)
-    chunks = spark.read.parquet(path)
-    repeated = (chunks.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                .where("low < high").select("hash"))
-    seeds = chunks.join(repeated, "hash").groupBy("key").agg(F.collect_list("chunk").alias("chunks"))
+    texts = docs.select("key", "text")
+    repeated = texts.mapInArrow(_chunk_rows, "hash long").groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = spark.sparkContext.broadcast(_bitmap(repeated))
+
+    def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keys = batch["text"].to_pylist(), batch["key"].to_pylist()
+            for a, b in slices(texts):
+                rows: tuple[list, list, list, list] = ([], [], [], [])
+                split = [split_lines(t) for t in texts[a:b]]
+                owner, first, hashes = chunk_lines(split)
+                marked = _marked(shared.value, hashes)
+                for i in np.unique(owner[marked]).tolist():
+                    chunks = slice(np.searchsorted(owner, i), np.searchsorted(owner, i, side="right"))
+                    at = np.cumsum([0, *map(len, split[i])]).tolist()
+                    for s, e in _spans(split[i], first[chunks].tolist(), marked[chunks].tolist()):
+                        passage = texts[a + i][at[s]:at[e]].strip()
+                        for column, value in zip(rows, (keys[a + i], at[s], at[e], passage), strict=True):
+                            column.append(value)
+                yield from record_batches({"key": (rows[0], pa.int64()), "start": (rows[1], pa.int32()),
+                                           "end": (rows[2], pa.int32()), "passage": (rows[3], pa.string())})
 
     path = new_work_dir(spark, "line-spans")
-    (docs.select("key", "text").join(seeds, "key")
-     .mapInArrow(_span_rows, "key long, start int, end int, passage string").write.parquet(path))
+    # Texts are compared once, in the grouping; their digest of 128 bits then leads back to the documents.
+    digest = {"a": F.xxhash64("passage"), "b": F.xxhash64(F.lit(1), "passage")}
+    (texts.mapInArrow(list_spans, "key long, start int, end int, passage string").where("passage != ''")
+     .withColumns(digest).write.option("compression", "zstd").parquet(path))
     spans = spark.read.parquet(path)
     first = (spans.groupBy("passage").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-             .where("first < last and passage != ''").select("passage", "first"))
-    return (spans.join(first, "passage").where("key > first").groupBy("key")
+             .where("first < last").withColumns(digest).select("a", "b", "first"))
+    return (spans.drop("passage").join(first, ["a", "b"]).where("key > first").groupBy("key")
             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
