@@ -50,7 +50,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered for the next text."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

@@ -55,7 +55,7 @@ class WordEncoder:
     the same ids several times faster.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
         self.separator = self._ids("\0")
         if len(self.separator) != 1:

@@ -45,7 +45,7 @@ def _features(word: str) -> list[str]:
 class WordScores(dict):
     """Log-odds by word; words met for the first time are worked out from their stems."""
 
-    def __init__(self, counts: dict[str, tuple[int, int]], base: float, max_kept: int = 500_000):
+    def __init__(self, counts: dict[str, tuple[int, int]], base: float, max_kept: int = 100_000):
         super().__init__()
         self.counts, self.base, self.max_kept = counts, base, max_kept
 
