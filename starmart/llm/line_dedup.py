@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -91,22 +92,35 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _spans(lines: list[str], starts: list[int], repeated: list[bool]) -> Iterator[tuple[int, int]]:
-    """Ranges of lines to compare: repeated chunks, and pairs of lines in the chunks beside them."""
+def _spans(lines: list[str], starts: list[int], repeated: list[bool], min_words: int) -> Iterator[tuple[int, int]]:
+    """Ranges of lines to compare: repeated chunks, and pairs of lines in the chunks beside them.
+
+    Where a run of such chunks has fewer than ``min_words`` words, nothing could be cut.
+    """
     ends = [*starts[1:], len(lines)]
-    for c in range(len(starts)):
+    near = [any(repeated[max(0, c - 1):c + 2]) for c in range(len(starts))]
+    c = 0
+    for is_near, run in groupby(near):
+        first, c = c, c + len(list(run))
+        if is_near and len("".join(lines[max(0, starts[first] - 1):ends[c - 1] + 1]).split()) >= min_words:
+            yield from _run_spans(len(lines), starts, ends, repeated, range(first, c))
+
+
+def _run_spans(size: int, starts: list[int], ends: list[int], repeated: list[bool], run: range) -> Iterator[tuple[int, int]]:
+    for c in run:
         if repeated[c]:
             yield starts[c], ends[c]
-        elif c and repeated[c - 1] or any(repeated[c + 1:c + 2]):
-            for i in range(max(0, starts[c] - 1), min(len(lines) - 1, ends[c])):
+        else:
+            for i in range(max(0, starts[c] - 1), min(size - 1, ends[c])):
                 yield i, i + 2
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
     """``(key, spans)``: the parts of each text that an earlier document also has.
 
     ``docs`` has ``key`` (a number for each different document; smaller is
-    earlier) and ``text``. ``spans`` is an array of ``start`` and ``end``.
+    earlier) and ``text``. ``spans`` is an array of ``start`` and ``end``; those
+    that cannot add up to ``min_words`` words may be missing.
 
     Which chunks several documents have goes to the tasks as a bitmap of fixed
     size, so texts are not shuffled for it. The bitmap only saves work: what it
@@ -128,7 +142,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 for i in np.unique(owner[marked]).tolist():
                     chunks = slice(np.searchsorted(owner, i), np.searchsorted(owner, i, side="right"))
                     at = np.cumsum([0, *map(len, split[i])]).tolist()
-                    for s, e in _spans(split[i], first[chunks].tolist(), marked[chunks].tolist()):
+                    for s, e in _spans(split[i], first[chunks].tolist(), marked[chunks].tolist(), min_words):
                         passage = texts[a + i][at[s]:at[e]].strip()
                         for column, value in zip(rows, (keys[a + i], at[s], at[e], passage), strict=True):
                             column.append(value)
@@ -136,14 +150,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                                            "end": (rows[2], pa.int32()), "passage": (rows[3], pa.string())})
 
     path = new_work_dir(spark, "line-spans")
-    # Texts are compared once, in the grouping; their digest of 128 bits then leads back to the documents.
-    digest = {"a": F.xxhash64("passage"), "b": F.xxhash64(F.lit(1), "passage")}
     (texts.mapInArrow(list_spans, "key long, start int, end int, passage string").where("passage != ''")
-     .withColumns(digest).write.option("compression", "zstd").parquet(path))
+     .write.option("compression", "zstd").parquet(path))
     spans = spark.read.parquet(path)
+    # Texts are compared once, in the grouping; their digest of 96 bits then leads back to the documents.
+    digest = {"a": F.xxhash64("passage"), "b": F.shiftright(F.xxhash64(F.lit(1), "passage"), 32).cast("int")}
     first = (spans.groupBy("passage").agg(F.min("key").alias("first"), F.max("key").alias("last"))
              .where("first < last").withColumns(digest).select("a", "b", "first"))
-    return (spans.drop("passage").join(first, ["a", "b"]).where("key > first").groupBy("key")
+    return (spans.withColumns(digest).drop("passage").join(first, ["a", "b"]).where("key > first").groupBy("key")
             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
@@ -174,7 +188,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     """
     key, spans = fresh_name(docs, "key"), fresh_name(docs, "spans")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    found = repeated_spans(keyed.where("text is not null").select(F.col(key).alias("key"), "text"))
+    found = repeated_spans(keyed.where("text is not null").select(F.col(key).alias("key"), "text"), min_words)
 
     @F.pandas_udf("string")
     def cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
