@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.codes import col_of
 
-STRICT_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-LOOSE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+STRICT_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+LOOSE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def _real(parsed: Column) -> Column:

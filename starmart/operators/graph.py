@@ -44,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented(pairs)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex: component is the smallest id connected to it.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (any
@@ -54,15 +54,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     spark = vertices.sparkSession
     ensure_checkpointing(spark)
     current = _oriented(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         # Converged when the round leaves the edge set unchanged.
         if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
             current = nxt
             break
         current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At the fixed point every non-root points straight at its component's minimum.
     labels = current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     return vertices.select("id").distinct().join(labels, "id", "left").select(
