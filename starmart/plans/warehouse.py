@@ -32,7 +32,7 @@ from starmart.operators.keys import positional_ids
 from starmart.operators.versions import distinct_records
 from starmart.plans.common import WITH_RECORDS_SQL, current_accident_rows
 from starmart.sources import catalog
-from starmart.sources.csv_scan import select_by_name
+from starmart.sources.csv_scan import read_csv_text, select_by_name
 from starmart.sources.tables import read_table
 
 # Sort order that defines Driver_ID: a vehicle row's zero-based position.
@@ -283,6 +283,19 @@ def build_warehouse(spark: SparkSession, data_dir: str, database: str = "starmar
     return refresh_warehouse(accidents, vehicles, casualties, database, tables, hot_key_rows)
 
 
+def warehouse_from_csv(spark: SparkSession, accidents: str, vehicles: str, casualties: str,
+                       database: str = "starmart", tables: Mapping[str, str] | None = None) -> DataFrame:
+    """Full refresh of the star schema from three headed CSV files or folders; returns the fact from the catalog.
+
+    Columns are found by header name. Missing columns, rows of another length
+    and values that do not convert are errors. Large extracts should come as
+    folders of many files, as one task reads each file.
+    """
+    inputs = (read_csv_text(spark, path, multi_line=True) for path in (accidents, vehicles, casualties))
+    refresh_warehouse(*inputs, database, tables)
+    return catalog.read_table(spark, database, {**DEFAULT_TABLES, **(tables or {})}["fact_accidents"])
+
+
 def resume_warehouse_refresh(spark: SparkSession, data_dir: str, database: str = "starmart",
                              tables: Mapping[str, str] | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rerun the full refresh after an interrupted run.

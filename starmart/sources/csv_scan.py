@@ -41,10 +41,12 @@ def find_column(columns: Sequence[str], wanted: str) -> str:
     raise MissingColumnError(f"required column {wanted!r} not found among {list(columns)}")
 
 
-def strict_cast(column: Column, sql_type: str, label: str) -> Column:
-    """Convert to ``sql_type``; a non-NULL value that does not convert raises."""
+def strict_cast(column: Column, sql_type: str, label: str, source_type: str = "string") -> Column:
+    """Convert to ``sql_type``; a non-NULL value that does not convert, or loses a fraction, raises."""
     converted = column.try_cast(sql_type)
     failed = column.isNotNull() & converted.isNull()
+    if source_type in ("float", "double") or source_type.startswith("decimal"):
+        failed = failed | (converted.cast("double") != column.cast("double"))
     message = F.concat(F.lit(f"value of {label} does not convert to {sql_type}: "), column.cast("string"))
     return F.when(failed, F.raise_error(message).cast(sql_type)).otherwise(converted)
 
@@ -55,15 +57,21 @@ def select_by_name(df: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
     for name, sql_type in spec:
         source = find_column(df.columns, name)
         col = F.col(f"`{source}`")
-        if dict(df.dtypes)[source] != sql_type:
-            col = strict_cast(col, sql_type, name)
+        source_type = dict(df.dtypes)[source]
+        if source_type != sql_type:
+            col = strict_cast(col, sql_type, name, source_type)
         picked.append(col.alias(name))
     return df.select(*picked)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV file or folder with every field as text; empty fields are NULL."""
-    return spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST").csv(path)
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A headed CSV file or folder with every field as text; empty fields are NULL.
+
+    Rows with too few or too many fields raise. Spark only notices them when it parses whole rows.
+    Texts with line breaks need ``multi_line``, which reads each file in one task.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST")
+    return reader.option("columnPruning", False).option("multiLine", multi_line).option("escape", '"').csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, spec: Sequence[tuple[str, str]]) -> DataFrame:

@@ -6,8 +6,16 @@ import os
 
 import pytest
 
+from starmart.functions.dates import clock_hour
 from starmart.sources import catalog
-from starmart.sources.csv_scan import MissingColumnError, inferred_types, scan_accident_csv, scan_vehicle_csv
+from starmart.sources.csv_scan import (
+    MissingColumnError,
+    inferred_types,
+    scan_accident_csv,
+    scan_csv,
+    scan_vehicle_csv,
+    select_by_name,
+)
 
 
 def write(path: str, text: str) -> str:
@@ -76,3 +84,22 @@ def test_overwrite_replaces_rows_and_schema_despite_leftover_files(spark, tmp_pa
     assert back.columns == ["z"] and [r.z for r in back.collect()] == [2.5]
     catalog.overwrite_table(spark.createDataFrame([(1, "a"), (1, "a")], "x int, y string"), db, "t")
     assert sorted(tuple(r) for r in catalog.read_table(spark, db, "t").collect()) == [(1, "a"), (1, "a")]
+
+
+@pytest.mark.parametrize("row", ["1", "1,2,3"])
+def test_csv_rows_of_another_length_raise(spark, tmp_path, row):
+    (tmp_path / "rows.csv").write_text(f"a,b\n1,2\n{row}\n")
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        scan_csv(spark, str(tmp_path / "rows.csv"), [("a", "int")]).collect()
+
+
+def test_fractions_do_not_become_whole_numbers(spark):
+    df = spark.createDataFrame([(29.0,), (None,)], "a double")
+    assert [r["a"] for r in select_by_name(df, [("a", "int")]).collect()] == [29, None]
+    with pytest.raises(Exception, match="does not convert"):
+        select_by_name(spark.createDataFrame([(29.5,)], "a double"), [("a", "int")]).collect()
+
+
+def test_times_with_a_line_break_have_no_hour(spark):
+    df = spark.createDataFrame([("12:30",), ("12:30\n",)], "Time string")
+    assert [r[0] for r in df.select(clock_hour("Time")).collect()] == [12, None]
