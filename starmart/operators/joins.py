@@ -2,11 +2,9 @@
 
 Record data has catch-all keys (one accident index collecting a tenth or more
 of all vehicle rows). A plain shuffle join sends all of such a key's rows to
-one task. ``salted_join`` finds the heavy keys with a map-side-combined count,
-spreads each heavy key's rows over several salt buckets on the large side and
-replicates the matching rows of the other side once per bucket, so the work
-of a heavy key is shared by many tasks. Light keys keep a single bucket and
-join exactly as before.
+one task. ``split_join`` cuts the rows of every key into parts and repeats the
+other side once for each part that exists, so no list of heavy keys and no
+threshold is needed.
 """
 
 from __future__ import annotations
@@ -14,49 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpointing
 
+def split_join(big: DataFrame, small: DataFrame, key: str, part: Column) -> DataFrame:
+    """Inner join of ``big`` and ``small`` on ``key``, one part of ``big`` at a time.
 
-def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 10_000,
-               max_buckets: int = 100_000) -> DataFrame:
-    """``(key, __buckets)`` for the keys with at least ``min_rows`` rows.
-
-    Keeps at most ``max_keys`` of them (the heaviest), so the result is small
-    enough to broadcast whatever the input size. ``__buckets`` is the number
-    of salt buckets that key is spread over: about ``min_rows`` rows each.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    heavy = counts.where(F.col("__rows") >= min_rows).orderBy(F.col("__rows").desc()).limit(max_keys)
-    buckets = F.least(F.lit(max_buckets), F.ceil(F.col("__rows") / F.lit(min_rows))).cast("int")
-    return heavy.select(key, buckets.alias("__buckets"))
-
-
-def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", min_rows: int = 1_000_000,
-                salt: Column | None = None, max_keys: int = 10_000) -> DataFrame:
-    """Equi-join ``big`` and ``small`` on ``key`` with heavy keys of ``big`` spread over buckets.
-
-    ``how`` is ``"inner"`` or ``"left"`` (every ``big`` row kept). ``salt`` is
-    a column of ``big`` that varies between rows of one key (a unique row id is
-    ideal); by default a hash of all of ``big``'s columns plus a random number,
-    so even identical rows spread out. The result has the columns of
-    ``big`` followed by those of ``small`` other than ``key``, exactly as the
-    unsalted join.
+    ``part`` is a column of ``big`` that divides the rows of a large key, such
+    as a block of row numbers or a hash with few values. The result has the
+    columns of ``big`` followed by those of ``small`` other than ``key``, with
+    the rows of a plain inner join.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
-    ensure_checkpointing(big.sparkSession)
-    # At most ``max_keys`` rows: materialised once on reliable storage, used by both sides.
-    heavy = F.broadcast(heavy_keys(big, key, min_rows, max_keys).checkpoint(eager=True))
-    if salt is None:
-        salt = F.xxhash64(*[F.col(c) for c in big.columns], F.rand(11))
-    bucket_of_row = F.pmod(salt.cast("bigint"), F.col("__buckets").cast("bigint"))
-    big_salted = big.join(heavy, key, "left").withColumn(
-        "__salt", F.when(F.col("__buckets").isNull(), F.lit(0)).otherwise(bucket_of_row).cast("int")
-    ).drop("__buckets")
-    small_salted = small.join(heavy, key, "left").withColumn(
-        "__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__buckets"), F.lit(1)) - 1))
-    ).drop("__buckets")
-    joined = big_salted.join(small_salted, [key, "__salt"], how)
+    parted = big.withColumn("__part", part)
+    parts = parted.select(key, "__part").distinct()
+    joined = parted.join(small.join(parts, key), [key, "__part"])
     return joined.select(*big.columns, *[c for c in small.columns if c != key])
 
 

@@ -1,7 +1,7 @@
 """Approximate and sampled results: cheaper than exact answers at scale, within stated error.
 
-* distinct accidents per district with HyperLogLog++ sketches
-  (``approx_count_distinct``), merged map-side, at a 1% relative standard error
+* distinct accidents per district with theta sketches, merged map-side, at a
+  relative standard error below 1%
 * casualty age quantiles with Spark's quantile summaries
   (``percentile_approx``), at a rank error of 1 / accuracy
 * a severity-stratified sample whose membership is a hash of the accident
@@ -17,39 +17,24 @@ from starmart.operators.sampling import stratified_sample
 from starmart.plans.common import load_casualty_records, load_current
 from starmart.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch: 5% error is five of these.
-DISTINCT_RSD = 0.01
-# Groups the sketch puts below this many accidents are counted exactly.
-EXACT_BELOW = 20_000
+# A sketch keeps 2^14 hashes: a relative standard error of 0.8%, so 5% is six of these.
+SKETCH_BITS = 14
 # Quantile summaries are exact to a rank error of n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Keep probability per accident severity: all fatal, a tenth of serious, a hundredth of slight.
 SEVERITY_FRACTIONS = {1: 1.0, 2: 0.1, 3: 0.01}
 
 
-def approx_distinct_accidents_by_district(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RSD,
-                                          exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_accidents_by_district(spark: SparkSession, data_dir: str,
+                                          sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Rows and estimated distinct accidents per district code (NULL its own group).
 
-    A sketch per district answers large districts without shuffling their
-    accident indices. A sketch's error is relative to the standard deviation,
-    so a small group can miss by one or two, which is more than 5%: groups
-    estimated below ``exact_below`` are counted exactly instead, by a
-    two-level aggregation over their rows only.
+    One theta sketch per district keeps the smallest ``2 ** sketch_bits`` hashes,
+    so accident indices are not shuffled and small districts come out exact.
     """
-    accidents = read_table(spark, data_dir, "accidents")
-    district = F.col("Local_Authority_District").alias("District")
-    estimated = accidents.groupBy(district).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("Accident_Index", rsd).cast("double").alias("estimate"),
-    )
-    small = estimated.where(F.col("estimate") < exact_below).select(F.col("District").alias("d"))
-    rows = accidents.select(district, "Accident_Index")
-    small_rows = rows.join(small, rows["District"].eqNullSafe(small["d"])).drop("d")
-    exact = small_rows.distinct().groupBy("District").agg(F.count(F.lit(1)).cast("double").alias("exact"))
-    joined = estimated.join(exact.withColumnRenamed("District", "d"),
-                            estimated["District"].eqNullSafe(F.col("d")), "left")
-    return joined.select("District", "rows", F.coalesce("exact", "estimate").alias("approx_accidents"))
+    sketch = F.theta_sketch_agg("Accident_Index", sketch_bits)
+    return read_table(spark, data_dir, "accidents").groupBy(F.col("Local_Authority_District").alias("District")).agg(
+        F.count(F.lit(1)).alias("rows"), F.theta_sketch_estimate(sketch).cast("double").alias("approx_accidents"))
 
 
 def approx_casualty_age_quantiles(spark: SparkSession, data_dir: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions import codes, dates
+from starmart.operators.joins import split_join
 from starmart.plans import warehouse as wh
 from starmart.sources.csv_scan import find_column
 from starmart.sources.tables import read_table
@@ -181,7 +182,7 @@ def join_accident_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         "Accident_Index", "Driver_ID", codes.driver_type().alias("Driver_Type"))
     accidents = _accidents_with_means(spark, data_dir).select(
         "Accident_Index", "Accident_Severity", "Average_Casualty_Age", "Average_Casualty_Severity")
-    return keyed.join(accidents, "Accident_Index")
+    return split_join(keyed, accidents, "Accident_Index", wh.block_of_driver())
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -22,12 +22,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions import codes, dates
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import split_join
 from starmart.operators.keys import positional_ids
 from starmart.operators.versions import distinct_records
 from starmart.plans.common import WITH_RECORDS_SQL, current_accident_rows
@@ -41,9 +41,9 @@ DRIVER_ID_ORDER = [
     "Journey_Purpose_of_Driver", "Age_of_Driver", "Age_of_Vehicle",
 ]
 
-# Rows one accident index may hold on the vehicle side before its fact rows
-# are spread over several join tasks.
-HOT_KEY_ROWS = 1_000_000
+# The fact joins vehicles to accidents in blocks of this many Driver_IDs. An
+# accident's vehicles have consecutive IDs, so only large accidents span blocks.
+DRIVER_BLOCK = 100_000
 
 DEFAULT_TABLES = {
     "dim_roads": "dim_roads",
@@ -123,6 +123,11 @@ def key_vehicles(vehicles: DataFrame, partitions: int | None = None) -> DataFram
     return positional_ids(vehicles, DRIVER_ID_ORDER, "Driver_ID", partitions=partitions)
 
 
+def block_of_driver(size: int = DRIVER_BLOCK) -> Column:
+    """The block that a ``Driver_ID`` lies in."""
+    return F.floor(F.col("Driver_ID") / size)
+
+
 def drivers_dimension(keyed_vehicles: DataFrame) -> DataFrame:
     return keyed_vehicles.select(
         "Driver_ID",
@@ -149,13 +154,13 @@ FACT_COLUMNS = [
 
 
 def accident_fact(accidents: DataFrame, keyed_vehicles: DataFrame, casualties: DataFrame,
-                  hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                  driver_block: int = DRIVER_BLOCK) -> DataFrame:
     """Vehicle-grain fact: accident measures, casualty means and dimension keys.
 
     Casualties are summarised to one row per accident before any join, and
     the accident side is narrowed to the measures it contributes. The
     vehicle side can hold a catch-all accident with a large share of all
-    rows, so its join is salted on the unique ``Driver_ID``.
+    rows, so it is joined in blocks of ``driver_block`` IDs.
     """
     measures = accidents.select(
         "Accident_Index",
@@ -168,7 +173,7 @@ def accident_fact(accidents: DataFrame, keyed_vehicles: DataFrame, casualties: D
     )
     with_means = measures.join(casualty_means(casualties), "Accident_Index")
     drivers = keyed_vehicles.select("Accident_Index", "Driver_ID")
-    joined = salted_join(drivers, with_means, "Accident_Index", min_rows=hot_key_rows, salt=F.col("Driver_ID"))
+    joined = split_join(drivers, with_means, "Accident_Index", block_of_driver(driver_block))
     return joined.select(F.col("Accident_Index").alias("Accident_ID"), *FACT_COLUMNS[1:])
 
 
@@ -211,13 +216,13 @@ def casualty_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return casualty_means(scan_casualties(spark, data_dir))
 
 
-def fact_accidents(spark: SparkSession, data_dir: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def fact_accidents(spark: SparkSession, data_dir: str, driver_block: int = DRIVER_BLOCK) -> DataFrame:
     """The vehicle-grain accident fact over the inputs as received."""
     keyed = key_vehicles(scan_vehicles(spark, data_dir))
-    return accident_fact(scan_accidents(spark, data_dir), keyed, scan_casualties(spark, data_dir), hot_key_rows)
+    return accident_fact(scan_accidents(spark, data_dir), keyed, scan_casualties(spark, data_dir), driver_block)
 
 
-def current_fact_accidents(spark: SparkSession, data_dir: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def current_fact_accidents(spark: SparkSession, data_dir: str, driver_block: int = DRIVER_BLOCK) -> DataFrame:
     """The accident fact over current accident versions and distinct vehicle and casualty records.
 
     The fact over raw inputs repeats an accident's rows for every version and
@@ -227,11 +232,11 @@ def current_fact_accidents(spark: SparkSession, data_dir: str, hot_key_rows: int
     accidents = accident_input(current_accident_rows(raw["accidents"]))
     vehicles = vehicle_input(distinct_records(raw["vehicles"], schemas.LOAD_COLUMNS))
     casualties = casualty_input(distinct_records(raw["casualties"], schemas.LOAD_COLUMNS))
-    return accident_fact(accidents, key_vehicles(vehicles), casualties, hot_key_rows)
+    return accident_fact(accidents, key_vehicles(vehicles), casualties, driver_block)
 
 
 def warehouse_tables(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
-                     hot_key_rows: int = HOT_KEY_ROWS) -> dict[str, DataFrame]:
+                     driver_block: int = DRIVER_BLOCK) -> dict[str, DataFrame]:
     """The six tables from bound inputs, sharing one Driver_ID assignment; fact last."""
     keyed = key_vehicles(vehicles)
     return {
@@ -240,30 +245,31 @@ def warehouse_tables(accidents: DataFrame, vehicles: DataFrame, casualties: Data
         "dim_places": places_dimension(accidents),
         "dim_dates": dates_dimension(accidents),
         "dim_drivers": drivers_dimension(keyed),
-        "fact_accidents": accident_fact(accidents, keyed, casualties, hot_key_rows),
+        "fact_accidents": accident_fact(accidents, keyed, casualties, driver_block),
     }
 
 
 def refresh_warehouse(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame, database: str,
-                      tables: Mapping[str, str] | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                      tables: Mapping[str, str] | None = None, driver_block: int = DRIVER_BLOCK) -> DataFrame:
     """Replace the six catalog tables from the raw inputs and report their row counts.
 
     Columns are bound by name, the database is created if missing, each table
-    is replaced with its schema, and the fact is written last, after every
-    dimension, so that a failure never leaves a fact pointing at dimensions of
-    an older run.
+    is replaced with its schema, the fact last. Tables change only once the data
+    of all six is written, so a failed write leaves the old ones as they were.
     Returns ``(table_name, row_count)`` read back from the catalog.
     """
     names = {**DEFAULT_TABLES, **(tables or {})}
     built = warehouse_tables(accident_input(accidents), vehicle_input(vehicles), casualty_input(casualties),
-                             hot_key_rows)
+                             driver_block)
     catalog.ensure_database(accidents.sparkSession, database)
-    # The dimensions do not depend on each other: write them as concurrent jobs
-    # that share the cluster, then the fact, only once every dimension is in place.
+    # All data is written before any table changes. The dimensions do not depend on
+    # each other, so they are written as concurrent jobs that share the cluster.
     dims = [k for k in built if k != "fact_accidents"]
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
-        list(pool.map(lambda k: catalog.overwrite_table(built[k], database, names[k]), dims))
-    catalog.overwrite_table(built["fact_accidents"], database, names["fact_accidents"])
+        folders = dict(zip(dims, pool.map(lambda k: catalog.write_data(built[k], database, names[k]), dims), strict=True))
+    folders["fact_accidents"] = catalog.write_data(built["fact_accidents"], database, names["fact_accidents"])
+    for key, folder in folders.items():
+        catalog.point_table(built[key], database, names[key], folder)
     spark = accidents.sparkSession
     counts = [
         catalog.read_table(spark, database, names[key]).agg(F.count(F.lit(1)).alias("row_count"))
@@ -277,10 +283,10 @@ def refresh_warehouse(accidents: DataFrame, vehicles: DataFrame, casualties: Dat
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, database: str = "starmart",
-                    tables: Mapping[str, str] | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    tables: Mapping[str, str] | None = None, driver_block: int = DRIVER_BLOCK) -> DataFrame:
     """Full refresh of the star schema from the record tables of a data folder."""
     accidents, vehicles, casualties = (read_table(spark, data_dir, n) for n in ("accidents", "vehicles", "casualties"))
-    return refresh_warehouse(accidents, vehicles, casualties, database, tables, hot_key_rows)
+    return refresh_warehouse(accidents, vehicles, casualties, database, tables, driver_block)
 
 
 def warehouse_from_csv(spark: SparkSession, accidents: str, vehicles: str, casualties: str,
@@ -297,7 +303,7 @@ def warehouse_from_csv(spark: SparkSession, accidents: str, vehicles: str, casua
 
 
 def resume_warehouse_refresh(spark: SparkSession, data_dir: str, database: str = "starmart",
-                             tables: Mapping[str, str] | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                             tables: Mapping[str, str] | None = None, driver_block: int = DRIVER_BLOCK) -> DataFrame:
     """Rerun the full refresh after an interrupted run.
 
     Every table is written to a folder of its own run and the catalog entry is
@@ -310,7 +316,7 @@ def resume_warehouse_refresh(spark: SparkSession, data_dir: str, database: str =
         if spark.catalog.databaseExists(database) and spark.catalog.tableExists(name, database):
             if spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW":
                 spark.sql(f"DROP VIEW {full}")
-    return build_warehouse(spark, data_dir, database, tables, hot_key_rows)
+    return build_warehouse(spark, data_dir, database, tables, driver_block)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

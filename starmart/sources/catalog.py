@@ -25,18 +25,38 @@ def ensure_database(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def overwrite_table(df: DataFrame, database: str, table: str, fmt: str = "parquet") -> str:
-    """Replace ``database.table`` with the rows and schema of ``df``; return the table name.
+def write_data(df: DataFrame, database: str, table: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new folder ``<database location>/<table>__<run id>``; no table changes yet."""
+    folder = f"{ensure_database(df.sparkSession, database)}/{table}__{uuid.uuid4().hex[:16]}"
+    df.write.format(fmt).save(folder)
+    return folder
+
 
-    The data lands in a new folder ``<database location>/<table>__<run id>``
-    created by this call, and the catalog entry is replaced to point at it.
-    The table is not partitioned.
+def point_table(df: DataFrame, database: str, table: str, folder: str, fmt: str = "parquet") -> None:
+    """Let ``database.table`` read ``folder``, which holds the rows of ``df``.
+
+    A table that has the columns and format already gets the new location in one
+    step. Otherwise its entry is created anew.
     """
     spark = df.sparkSession
-    location = ensure_database(spark, database)
-    folder = f"{location}/{table}__{uuid.uuid4().hex[:16]}"
     name = f"{quote(database)}.{quote(table)}"
-    df.write.format(fmt).mode("overwrite").option("path", folder).saveAsTable(name)
+    if spark.catalog.tableExists(name):
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if spark.table(name).dtypes == df.dtypes and (about.get("Provider") or "").lower() == fmt:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema)
+
+
+def overwrite_table(df: DataFrame, database: str, table: str, fmt: str = "parquet") -> str:
+    """Replace ``database.table`` with the rows and schema of ``df``; return the table name.
+
+    The old table stays readable until all new data is written, and for good if
+    that fails. The table is not partitioned.
+    """
+    point_table(df, database, table, write_data(df, database, table, fmt), fmt)
     return f"{database}.{table}"
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,12 +47,36 @@ def read_extract_stream(spark: SparkSession, landing_dir: str, schema, files_per
     )
 
 
-def _start(df: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint_dir: str,
+def _query_id(spark: SparkSession, checkpoint_dir: str) -> str | None:
+    """The id that Spark gave to the query of a checkpoint; None for a new checkpoint."""
+    try:
+        return spark.read.schema("id string").json(f"{checkpoint_dir}/metadata").first()["id"]
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _start(df: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], log: EpochLog, checkpoint_dir: str,
            run_once: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    """Start a query whose ``sink`` appends to ``log``.
+
+    Another checkpoint would number its batches from 0 again, and the log would
+    take them for repeats. Such a start is an error.
+    """
+    spark = df.sparkSession
+    writer = log.last_writer()
+    if writer is not None and writer != _query_id(spark, checkpoint_dir):
+        raise ValueError(f"{log.root} was written with another checkpoint than {checkpoint_dir}; use a new output folder")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.writer = log.writer or _query_id(spark, checkpoint_dir)
+        sink(batch, batch_id)
+
+    stream = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if run_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        stream = stream.trigger(availableNow=True)
+    return stream.start()
 
 
 # ---------------------------------------------------------------- current accidents
@@ -68,7 +93,7 @@ def stream_current_accidents(rows: DataFrame, output_dir: str, checkpoint_dir: s
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, {"changes": batch})
 
-    return _start(updated, "update", sink, checkpoint_dir, run_once)
+    return _start(updated, "update", sink, log, checkpoint_dir, run_once)
 
 
 def current_accidents_result(spark: SparkSession, output_dir: str) -> DataFrame | None:
@@ -92,7 +117,7 @@ def stream_casualty_means(rows: DataFrame, output_dir: str, checkpoint_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, {"means": batch})
 
-    return _start(means, "update", sink, checkpoint_dir, run_once)
+    return _start(means, "update", sink, log, checkpoint_dir, run_once)
 
 
 def casualty_means_result(spark: SparkSession, output_dir: str) -> DataFrame | None:
@@ -120,7 +145,7 @@ def stream_validate_extracts(rows: DataFrame, output_dir: str, checkpoint_dir: s
         })
         flagged.unpersist()
 
-    return _start(rows, "append", sink, checkpoint_dir, run_once)
+    return _start(rows, "append", sink, log, checkpoint_dir, run_once)
 
 
 def validated_result(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -163,26 +188,25 @@ def stream_daily_counts_watermark(rows: DataFrame, output_dir: str, checkpoint_d
         if batch_id in log.committed_steps():
             return
         batch = batch.persist()
-        seen = log.read("extracts")
-        before = None if seen is None else seen.agg(F.max("max_event_date")).first()[0]
         extracts = batch.groupBy("Source_File").agg(F.min("Loaded_At").alias("first_loaded"),
                                                     F.max("event_date").alias("max_event_date"))
-        # One row per extract of this batch; the running maximum is over that small frame.
+        # An extract may come in several files and batches: its own dates never count as earlier ones.
+        seen = log.read("extracts")
+        known = extracts if seen is None else extracts.unionByName(seen.select(extracts.columns)).groupBy("Source_File").agg(
+            F.min("first_loaded").alias("first_loaded"), F.max("max_event_date").alias("max_event_date"))
+        # One row per extract; the running maximum is over that small frame.
         order = Window.orderBy("first_loaded", "Source_File").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = F.max("max_event_date").over(order)
-        if before is not None:
-            earlier = F.greatest(F.coalesce(earlier, F.lit(before)), F.lit(before))
-        marks = extracts.withColumn("watermark", F.date_sub(earlier, delay_days))
-        # One row per extract of the batch; broadcast after a size check.
+        marks = known.withColumn("watermark", F.date_sub(F.max("max_event_date").over(order), delay_days))
+        # Broadcast after a size check.
         judged = batch.join(broadcast_if_small(marks.select("Source_File", "watermark"), 1_000_000), "Source_File")
         late = F.col("watermark").isNotNull() & (F.col("event_date") < F.col("watermark"))
         counts = judged.where(~late).groupBy("Police_Force", "event_date").agg(F.count(F.lit(1)).alias("accidents"))
         dropped = judged.where(late).agg(F.count(F.lit(1)).alias("late_rows"))
         log.append(batch_id, {"counts": counts, "late": dropped,
-                              "extracts": marks.select("Source_File", "max_event_date")})
+                              "extracts": extracts})
         batch.unpersist()
 
-    return _start(dated, "append", sink, checkpoint_dir, run_once)
+    return _start(dated, "append", sink, log, checkpoint_dir, run_once)
 
 
 def daily_counts_result(spark: SparkSession, output_dir: str) -> DataFrame | None:

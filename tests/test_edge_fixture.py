@@ -86,7 +86,7 @@ def tables(spark, tmp_path_factory):
             f.write(text)
     built = wh.warehouse_tables(scan_accident_csv(spark, paths["accidents"]),
                                 scan_vehicle_csv(spark, paths["vehicles"]),
-                                scan_casualty_csv(spark, paths["casualties"]), hot_key_rows=2)
+                                scan_casualty_csv(spark, paths["casualties"]), driver_block=2)
     return {k: [tuple(r) for r in v.collect()] for k, v in built.items()}
 
 

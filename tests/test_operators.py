@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components
-from starmart.operators.joins import broadcast_if_small, salted_join
+from starmart.operators.joins import broadcast_if_small, split_join
 from starmart.operators.keys import positional_ids
 from starmart.operators.sampling import stratified_sample
 from starmart.operators.versions import latest_per_key, newer_versions, version_changes
@@ -59,14 +59,12 @@ def test_positional_ids_follow_the_sort_with_nulls_last(spark):
     assert by_id == sorted(by_id, key=nulls_last)
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_split_join_equals_plain_join(spark):
     big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("none", 2), (None, 3)],
                                 "k string, v int")
     small = spark.createDataFrame([("hot", "h1"), ("hot", "h2"), ("cold", "c")], "k string, w string")
-    for how in ("inner", "left"):
-        want = sorted(map(tuple, big.join(small, "k", how).select("k", "v", "w").collect()), key=repr)
-        got = sorted(map(tuple, salted_join(big, small, "k", how, min_rows=20).collect()), key=repr)
-        assert got == want
+    want = sorted(map(tuple, big.join(small, "k").select("k", "v", "w").collect()))
+    assert sorted(map(tuple, split_join(big, small, "k", F.floor(F.col("v") / 20)).collect())) == want
 
 
 def test_connected_components_match_union_find(spark):

@@ -103,3 +103,14 @@ def test_fractions_do_not_become_whole_numbers(spark):
 def test_times_with_a_line_break_have_no_hour(spark):
     df = spark.createDataFrame([("12:30",), ("12:30\n",)], "Time string")
     assert [r[0] for r in df.select(clock_hour("Time")).collect()] == [12, None]
+
+
+def test_failed_write_keeps_the_old_table(spark):
+    from pyspark.sql import functions as F
+
+    catalog.overwrite_table(spark.range(3), "keep_old", "t")
+    with pytest.raises(Exception, match="made up to fail"):
+        catalog.overwrite_table(spark.range(5).select(F.raise_error(F.lit("made up to fail")).cast("long").alias("id")), "keep_old", "t")
+    assert catalog.read_table(spark, "keep_old", "t").count() == 3
+    catalog.overwrite_table(spark.range(4), "keep_old", "t")
+    assert catalog.read_table(spark, "keep_old", "t").count() == 4

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.versions import latest_per_key
@@ -96,3 +97,19 @@ def test_validation_routes_every_streamed_row_once(spark, tmp_path):
     assert result.count() == len(rows_of(EXTRACTS))
     bad = {r.Accident_Index for r in result.where(F.array_contains("reasons", "bad_date")).collect()}
     assert bad == {"A3"}
+
+
+def test_an_extract_in_several_batches_is_not_late_by_its_own_dates(spark, tmp_path):
+    # Made-up extracts: the second one starts with its newest row; the older one comes in a later batch.
+    first = ("e1", 0, [("A1", 1, 3, "01/01/2020")])
+    newest, oldest = ("e2", 1, [("A2", 1, 3, "01/12/2020")]), ("e2", 1, [("A3", 1, 3, "02/01/2020")])
+    out = run_in_two_parts(spark, tmp_path, jobs.stream_daily_counts_watermark, [[first, newest], [oldest]])
+    assert jobs.late_rows_dropped(spark, out) == 0
+    assert sum(r.accidents for r in jobs.daily_counts_result(spark, out).collect()) == 3
+
+
+def test_a_new_checkpoint_on_an_old_output_is_refused(spark, tmp_path):
+    out = run_in_two_parts(spark, tmp_path, jobs.stream_validate_extracts, [EXTRACTS[:1], EXTRACTS[1:]])
+    rows = jobs.read_extract_stream(spark, str(tmp_path / "landing"), spark.createDataFrame([], SCHEMA).schema)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.stream_validate_extracts(rows, out, str(tmp_path / "new-checkpoint"))

@@ -49,9 +49,9 @@ def test_keyed_vehicles_do_not_depend_on_partitioning(spark, small_dir):
     assert sorted(ids) == list(range(vehicles.count()))
 
 
-def test_salted_fact_equals_plain_fact(spark, odd_dir, duck_odd):
-    # A tiny heavy-key threshold forces the catch-all accident through salt buckets.
-    fact = wh.fact_accidents(spark, odd_dir, hot_key_rows=50)
+def test_fact_joined_in_small_blocks(spark, odd_dir, duck_odd):
+    # Blocks this small cut the catch-all accident into many parts.
+    fact = wh.fact_accidents(spark, odd_dir, driver_block=5)
     assert_same(fact, duck_odd, wh.FACT_ACCIDENTS_SQL)
 
 
