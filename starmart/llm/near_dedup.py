@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.texts import fresh_name
 from starmart.operators.graph import connected_components
+from starmart.operators.joins import split_join
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
 
@@ -36,6 +37,8 @@ SAMPLES = BANDS * ROWS
 BUCKET_BITS = 18
 #: Picks that must agree for a link to be worth verifying; at similarity 0.8, 19 of 24 do on average.
 LEAST_AGREEING = 12
+#: Parts of a class that are given its id apart from each other.
+CLASS_PARTS = 256
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _rng = np.random.default_rng(20240501)
@@ -207,13 +210,8 @@ def _verified(docs: DataFrame, links: DataFrame, idf: np.ndarray, threshold: flo
     return pairs.select("src", "dst", "a", "b").mapInArrow(compare, "src long, dst long").distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``(doc_id, key, class_key, class_id)`` for every row of ``docs``: documents of one class are near copies.
-
-    ``class_id`` is the smallest ``doc_id`` of the class, ``key`` a hash of the
-    text and ``class_key`` the smallest ``key`` of the class. Equal texts are always one class; NULL counts as the empty text.
-    Rows with a NULL ``doc_id`` take part too.
-    """
+def _classified(docs: DataFrame, threshold: float) -> DataFrame:
+    """``(doc_id, key, class_key)`` for every row of ``docs``."""
     spark = docs.sparkSession
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
         {"key": F.xxhash64("text"), "id": F.coalesce(F.col("doc_id").cast("string"), F.lit(""))})
@@ -225,9 +223,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     edges = _verified(keyed, links, idf, threshold).checkpoint()
     classes = connected_components(edges.select(F.col("src").alias("id")).union(edges.select("dst")), edges)
     ids = keyed.select("doc_id", "key").join(classes.select(F.col("id").alias("key"), "component"), "key", "left")
-    ids = ids.withColumn("component", F.coalesce("component", "key"))
-    smallest = ids.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return ids.join(smallest, "component").select("doc_id", "key", F.col("component").alias("class_key"), "class_id")
+    return ids.select("doc_id", "key", F.coalesce("component", "key").alias("class_key"))
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``(doc_id, key, class_key, class_id)`` for every row of ``docs``: documents of one class are near copies.
+
+    ``class_id`` is the smallest ``doc_id`` of the class, ``key`` a hash of the
+    text and ``class_key`` the smallest ``key`` of the class. Equal texts are
+    always one class; NULL counts as the empty text. Rows with a NULL ``doc_id``
+    take part too.
+    """
+    ids = _classified(docs, threshold).checkpoint()
+    smallest = ids.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
+    # A class may hold a large share of all rows, so each is joined in parts.
+    return split_join(ids, smallest, "class_key", F.pmod(F.xxhash64("doc_id", "key"), F.lit(CLASS_PARTS)))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +251,7 @@ def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     The row with the smallest ``doc_id`` stays (then the smallest hash of the text).
     """
     key, same = fresh_name(docs, "key"), fresh_name(docs, "same_id")
-    kept = (near_duplicate_classes(docs, threshold).groupBy("class_key")
+    kept = (_classified(docs, threshold).groupBy("class_key")
             .agg(F.min(F.struct("doc_id", "key")).alias("kept")).select("kept.*"))
     kept = kept.select(F.col("key").alias(key), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(same))
     keyed = docs.withColumns({key: F.xxhash64(F.coalesce("text", F.lit(""))),
