@@ -14,7 +14,7 @@ Layout:
                   strict date parsing, great-circle distance.
 * ``operators`` - reusable DataFrame operators: latest version per key,
                   record de-duplication, repeatable positional keys,
-                  skew-salted joins, connected components, sampling.
+                  joins split for large keys, connected components, sampling.
 * ``plans``     - the jobs themselves: the warehouse tables, quality checks,
                   reports, incremental maintenance and a classifier.
 * ``streaming`` - Structured Streaming versions of the upsert, validation,
