@@ -1,19 +1,18 @@
 """Removal of passages that documents share, by content-defined chunks of lines.
 
-Texts are read as lines, long ones as their clauses. A rolling hash over two
-neighbouring line hashes is smallest somewhere in every run of ``WINDOW`` lines;
-cutting there gives chunks whose boundaries move with the content, so a passage
-is cut alike wherever it stands, and every passage of twice that many lines
-holds a whole chunk. Chunks found in several documents are compared byte for
-byte, together with the lines next to them, which catches the ends of a passage
-too. The first document keeps the passage; later ones lose it.
+Texts are read as lines: their clauses, with long ones split further. A clause is
+split after the word whose hash is smallest in a run of ``LINE_WORDS`` words, so a
+passage is split alike wherever it stands, punctuated or not. A rolling hash over
+two neighbouring line hashes is smallest somewhere in every run of ``WINDOW``
+lines; cutting there gives chunks, and every passage of more than twice that many
+lines holds a whole chunk. Where chunks are found in several documents, all
+passages of just enough words around them are compared. The first document keeps
+a passage; later ones lose it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -26,17 +25,67 @@ from starmart.llm.texts import fresh_name, record_batches, slices
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
 
-#: A clause or line with the punctuation and white space after it; these parts make up the whole text.
-LINE = re.compile(r"[^\n.,;:!?]*[.,;:!?]*[^\S\n]*\n?", re.ASCII)
 WINDOW = 3
+#: Words in a line at most. With 6, any 40 words have the 7 lines that always hold a whole chunk.
+LINE_WORDS = 6
 #: Size of the bitmap of repeated chunks: 16 MB.
 FILTER_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: White space and the ends of clauses, by code point; the last entry stands for all higher ones.
+SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
+CLAUSE_END = np.isin(np.arange(len(SPACE)), [ord(c) for c in ".,;:!?\u0589\u060c\u061b\u061f\u06d4\u0964\u0965\u1362"])
+
+
+def line_words(min_words: int) -> int:
+    """The longest lines, in words, with which ``min_words`` words always hold a whole chunk."""
+    return max(1, min(LINE_WORDS, (min_words - 1) // (2 * WINDOW)))
+
+
+def _lowest(values: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+    """Where ``values`` are smallest in each run of ``size`` that has one owner."""
+    if len(values) < size:
+        return np.zeros(0, np.int64)
+    lowest = np.argmin(np.lib.stride_tricks.sliding_window_view(values, size), axis=1)
+    return (lowest + np.arange(len(lowest)))[owner[:len(lowest)] == owner[size - 1:]]
+
+
+def split_texts(texts: list[str | None], most_words: int = LINE_WORDS) -> list[list[str]]:
+    """The lines of each text, with the white space after them; together they make up the text."""
+    sizes = np.array([len(t or "") for t in texts], np.int64)
+    chars = np.frombuffer("".join(t or "" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    known = np.minimum(chars, len(SPACE) - 1)
+    space = SPACE[known]
+    text_starts = np.cumsum(sizes) - sizes
+    opens = np.append(True, space[:-1])[:len(chars)]
+    opens[text_starts[sizes > 0]] = True
+    starts = np.flatnonzero(opens & ~space)
+    if not len(starts):
+        return [[t] if t else [] for t in texts]
+    word = np.cumsum(opens & ~space) - 1
+    place = np.arange(len(chars)) - starts[word]
+    mixed = np.where(space, np.uint64(0), (chars + np.uint64(1)) * (MIX * (np.uint64(2) * place.astype(np.uint64) + np.uint64(1))))
+    hashes = np.add.reduceat(mixed, starts)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
+    hashes ^= hashes >> np.uint64(29)
+    # A clause ends at a line break, at punctuation before white space, and with its text.
+    closes = np.append(space[1:], True) & CLAUSE_END[known] | (chars == 10)
+    text_of = np.searchsorted(text_starts, starts, side="right")
+    text_ends = np.append(text_of[1:] != text_of[:-1], True)
+    last = np.logical_or.reduceat(closes, starts) | text_ends
+    clause = np.cumsum(last) - last
+    last[_lowest(hashes, clause, most_words)] = True
+    breaks = starts[1:][(last & ~text_ends)[:-1]]
+    bounds = np.searchsorted(breaks, np.append(text_starts, len(chars)))
+    lines = []
+    for i, text in enumerate(texts):
+        at = [0, *(breaks[bounds[i]:bounds[i + 1]] - text_starts[i]).tolist(), len(text or "")]
+        lines.append([text[s:e] for s, e in zip(at, at[1:], strict=False)] if text else [])
+    return lines
 
 
 def split_lines(text: str | None) -> list[str]:
-    """The lines of a text, without the empty string at its end."""
-    return LINE.findall(text or "")[:-1]
+    """The lines of one text."""
+    return split_texts([text])[0]
 
 
 def chunk_lines(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,10 +104,7 @@ def chunk_lines(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndar
     rolling = lines * MIX + previous * np.uint64(3)
     rolling ^= rolling >> np.uint64(29)
     cut = np.zeros(len(lines), bool)  # after this line
-    if len(lines) >= WINDOW:
-        runs = np.lib.stride_tricks.sliding_window_view(rolling, WINDOW)
-        lowest = np.argmin(runs, axis=1) + np.arange(len(runs))
-        cut[lowest[owner[:len(runs)] == owner[WINDOW - 1:]]] = True  # runs within one text
+    cut[_lowest(rolling, owner, WINDOW)] = True
     cut[np.cumsum(sizes[sizes > 0]) - 1] = True
     starts = np.append(0, np.flatnonzero(cut)[:-1] + 1)
     place = np.arange(len(lines)) - np.repeat(starts, np.diff(np.append(starts, len(lines))))
@@ -66,11 +112,11 @@ def chunk_lines(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return owner[starts], starts - first[owner[starts]], np.add.reduceat(mixed, starts)
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunk_rows(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].to_pylist()
         for a, b in slices(texts):
-            owner, _, hashes = chunk_lines([split_lines(t) for t in texts[a:b]])
+            owner, _, hashes = chunk_lines(split_texts(texts[a:b], most_words))
             order = np.lexsort((hashes, owner))
             owner, hashes = owner[order], hashes[order]
             new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[:len(order)]  # once per text
@@ -92,72 +138,71 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _spans(lines: list[str], starts: list[int], repeated: list[bool], min_words: int) -> Iterator[tuple[int, int]]:
-    """Ranges of lines to compare: repeated chunks, and pairs of lines in the chunks beside them.
+def _spans(lines: list[str], starts: np.ndarray, repeated: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of lines to compare: the shortest with ``min_words`` words from each line on, and up to each line.
 
-    Where a run of such chunks has fewer than ``min_words`` words, nothing could be cut.
+    Left out are those that no other document can have, by the chunks in them.
     """
-    ends = [*starts[1:], len(lines)]
-    near = [any(repeated[max(0, c - 1):c + 2]) for c in range(len(starts))]
-    c = 0
-    for is_near, run in groupby(near):
-        first, c = c, c + len(list(run))
-        if is_near and len("".join(lines[max(0, starts[first] - 1):ends[c - 1] + 1]).split()) >= min_words:
-            yield from _run_spans(len(lines), starts, ends, repeated, range(first, c))
-
-
-def _run_spans(size: int, starts: list[int], ends: list[int], repeated: list[bool], run: range) -> Iterator[tuple[int, int]]:
-    for c in run:
-        if repeated[c]:
-            yield starts[c], ends[c]
-        else:
-            for i in range(max(0, starts[c] - 1), min(size - 1, ends[c])):
-                yield i, i + 2
+    words = np.cumsum([0, *(len(x.split()) for x in lines)])
+    size = len(lines)
+    down = np.searchsorted(words, words[:-1] + min_words)
+    up = np.searchsorted(words, words[1:] - min_words, side="right") - 1
+    first = np.append(np.arange(size)[down <= size], up[up >= 0])
+    end = np.append(down[down <= size], np.arange(1, size + 1)[up >= 0])
+    first, end = np.divmod(np.unique(first * (size + 1) + end), size + 1)
+    # The first and last cut of a passage can depend on what surrounds it; the chunks between are alike everywhere.
+    low = np.searchsorted(starts, first + WINDOW + 1, side="right") - 1
+    high = np.searchsorted(np.append(starts[1:], size), end - WINDOW + 1) + 1
+    marks = np.append(0, np.cumsum(repeated))
+    possible = marks[np.maximum(low, high)] - marks[low] == np.maximum(low, high) - low
+    return first[possible], end[possible]
 
 
 def repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
     """``(key, spans)``: the parts of each text that an earlier document also has.
 
     ``docs`` has ``key`` (a number for each different document; smaller is
-    earlier) and ``text``. ``spans`` is an array of ``start`` and ``end``; those
-    that cannot add up to ``min_words`` words may be missing.
+    earlier) and ``text``. ``spans`` is an array of ``start`` and ``end``, each of
+    ``min_words`` words or a few more.
 
     Which chunks several documents have goes to the tasks as a bitmap of fixed
     size, so texts are not shuffled for it. The bitmap only saves work: what it
-    lets through is compared as text.
+    lets through is compared by a digest of 128 bits of the whole passage.
     """
     spark = docs.sparkSession
     texts = docs.select("key", "text")
-    repeated = texts.mapInArrow(_chunk_rows, "hash long").groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    most_words = line_words(min_words)
+    repeated = texts.mapInArrow(lambda batches: _chunk_rows(batches, most_words), "hash long")
+    repeated = repeated.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = spark.sparkContext.broadcast(_bitmap(repeated))
 
     def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keys = batch["text"].to_pylist(), batch["key"].to_pylist()
             for a, b in slices(texts):
-                rows: tuple[list, list, list, list] = ([], [], [], [])
-                split = [split_lines(t) for t in texts[a:b]]
+                rows: tuple[list, list, list, list, list] = ([], [], [], [], [])
+                split = split_texts(texts[a:b], most_words)
                 owner, first, hashes = chunk_lines(split)
                 marked = _marked(shared.value, hashes)
                 for i in np.unique(owner[marked]).tolist():
                     chunks = slice(np.searchsorted(owner, i), np.searchsorted(owner, i, side="right"))
-                    at = np.cumsum([0, *map(len, split[i])]).tolist()
-                    for s, e in _spans(split[i], first[chunks].tolist(), marked[chunks].tolist(), min_words):
-                        passage = texts[a + i][at[s]:at[e]].strip()
-                        for column, value in zip(rows, (keys[a + i], at[s], at[e], passage), strict=True):
+                    at = np.cumsum([0, *map(len, split[i])])
+                    starts, ends = _spans(split[i], first[chunks], marked[chunks], min_words)
+                    for s, e in zip(at[starts].tolist(), at[ends].tolist(), strict=True):
+                        digest = xxhash.xxh3_128_digest(texts[a + i][s:e].strip())
+                        for column, value in zip(rows, (digest[:8], digest[8:], keys[a + i], s, e), strict=True):
                             column.append(value)
-                yield from record_batches({"key": (rows[0], pa.int64()), "start": (rows[1], pa.int32()),
-                                           "end": (rows[2], pa.int32()), "passage": (rows[3], pa.string())})
+                halves = [np.frombuffer(b"".join(x), np.int64) for x in rows[:2]]
+                yield from record_batches({"a": (halves[0], pa.int64()), "b": (halves[1], pa.int64()), "key": (rows[2], pa.int64()),
+                                           "start": (rows[3], pa.int32()), "end": (rows[4], pa.int32())})
 
     path = new_work_dir(spark, "line-spans")
-    (texts.mapInArrow(list_spans, "key long, start int, end int, passage string").where("passage != ''")
+    (texts.mapInArrow(list_spans, "a long, b long, key long, start int, end int")
      .write.option("compression", "zstd").parquet(path))
     spans = spark.read.parquet(path)
-    # Texts are compared once, in the grouping; their digest of 96 bits then leads back to the documents.
-    digest = {"a": F.xxhash64("passage"), "b": F.shiftright(F.xxhash64(F.lit(1), "passage"), 32).cast("int")}
-    first = (spans.groupBy("passage").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-             .where("first < last").withColumns(digest).select("a", "b", "first"))
-    return (spans.withColumns(digest).drop("passage").join(first, ["a", "b"]).where("key > first").groupBy("key")
+    first = (spans.groupBy("a", "b").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+             .where("first < last").select("a", "b", "first"))
+    return (spans.join(first, ["a", "b"]).where("key > first").groupBy("key")
             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from starmart.llm.line_dedup import chunk_lines, remove_repeated_passages, split_lines
 
 
@@ -35,6 +36,34 @@ def test_repeated_passages_stay_in_one_document(spark):
     assert all(out[i] == texts[i] for i in (4, 5, 6, 7))
 
 
+def words(seed: int, count: int) -> list[str]:
+    return made_up_text(seed, count // 8 + 1).replace(".", "").split()[:count]
+
+
+@pytest.mark.parametrize("clauses", range(1, 7))
+def test_short_passages_of_few_clauses_are_found(spark, clauses):
+    rows, passages = [], []
+    for i in range(60):
+        passage = words(1000 + i, 51)
+        for c in range(1, clauses + 1):
+            passage[51 * c // clauses - 1] += "."
+        passages.append(" ".join(passage) + "\n")
+        rows += [(2 * i + k, made_up_text(5000 + 2 * i + k, 5) + passages[i] + made_up_text(9000 + 2 * i + k, 5)) for k in (0, 1)]
+    out = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r["doc_id"]: r["text"] for r in out}
+    for i, passage in enumerate(passages):
+        assert sorted(texts[2 * i + k] == rows[2 * i + k][1].replace(passage, "") for k in (0, 1)) == [False, True]
+
+
+def test_passages_without_punctuation_lose_all_but_their_ends(spark):
+    rows = [(2 * i + k, " ".join([*words(100 + 2 * i + k, 30), *words(1000 + i, 51), *words(5000 + 2 * i + k, 30)]))
+            for i in range(60) for k in (0, 1)]
+    out = {r["doc_id"]: r["text"] for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(60):
+        kept = sorted(len(out[2 * i + k].split()) for k in (0, 1))
+        assert 60 <= kept[0] <= 71 and kept[1] == 111
+
+
 def test_copies_and_repeated_rows(spark):
     text = made_up_text(7, 30)
     docs = spark.createDataFrame([(1, text), (2, text), (2, text), (None, text)], "doc_id long, text string")
