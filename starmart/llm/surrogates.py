@@ -31,7 +31,13 @@ NUMBER = re.compile(r"""(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))
 #: Forms of address and the gender they tell; a name follows them.
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f", "Señor": "m",
           "Señora": "f", "Господин": "m", "Госпожа": "f", "Κύριος": "m", "Κυρία": "f"}
-NAMED = re.compile(rf"\b({'|'.join(sorted(TITLES, key=len, reverse=True))})\.? ([^\W\d_]+)(?: ([^\W\d_]+))?")
+LETTERS = re.compile(r"(?:[^\W\d_][\u0300-\u036f]*)+")
+#: A part of a name, with apostrophes inside (O'Brien) but without a genitive.
+PART = re.compile(rf"{LETTERS.pattern}(?:['’](?![sS]\b){LETTERS.pattern})*")
+_TITLE = "|".join(sorted(TITLES, key=len, reverse=True))
+PARTICLES = "van von vom zu der den de da di del della la le du dos das ter ten bin ibn al el".split()
+_NAME = rf"(?:(?:{'|'.join(PARTICLES)})[ \u00a0-]+)*(?!(?:{_TITLE}|I)\b(?!['’])){PART.pattern}"
+NAMED = re.compile(rf"\b({_TITLE})\.?\s+({_NAME}(?:(?:(?<=\b\w)\.)?[ \u00a0]*[ \u00a0-]{_NAME})*)")
 #: Syllables of surrogate names by script, with endings of male, female and family names.
 NAMES = {
     "latin": ("ba be bo da de do fa ga ka ke la le lo ma me mo na ne no pa ra re ro sa se ta te to va ve".split(),
@@ -48,6 +54,38 @@ def _script(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
 
 
+def _named(text: str) -> list[Entity]:
+    """All mentions of the people whom ``text`` names with a title, also those by one part of the name alone."""
+    kinds: dict[str, str] = {}
+    found: dict[int, Entity] = {}
+    names = []
+    for m in NAMED.finditer(text):
+        parts: list[re.Match] = []
+        for part in PART.finditer(text, *m.span(2)):
+            if part[0][0].isupper():
+                parts.append(part)
+            elif part[0] not in PARTICLES:
+                break  # the name is over
+        if parts:
+            names.append((TITLES[m[1]], parts))
+    for gender, parts in sorted(names, key=lambda n: -len(n[1])):  # full names tell which part is which
+        for part in parts:
+            value = part[0].lower().replace("’", "'")
+            kind = f"{_script(value)} {'family' if part is parts[-1] else gender}"
+            if len(parts) == 1:
+                kind = kinds.get(value, kind)
+            if len(value) > 1:  # an initial alone names nobody
+                kinds.setdefault(value, kind)
+            found[part.start()] = (*part.span(), kind, value)
+    for whole in PART.finditer(text) if kinds else ():
+        known = whole[0].lower().replace("’", "'") in kinds
+        for part in [whole] if known else LETTERS.finditer(text, *whole.span()):
+            value = part[0].lower().replace("’", "'")
+            if value in kinds and part[0][0].isupper():
+                found.setdefault(part.start(), (*part.span(), kinds[value], value))
+    return list(found.values())
+
+
 def find_entities(text: str) -> list[Entity]:
     """``(start, end, kind, value)`` in order; ``value`` is alike for all mentions of one entity."""
     found = [(*m.span(), "email", m.group().lower()) for m in EMAIL.finditer(text)] if "@" in text else []
@@ -58,14 +96,9 @@ def find_entities(text: str) -> list[Entity]:
             continue
         found.append((*m.span(), kind, m.group() if kind == "ip" else digits[-10:] if kind == "phone" else digits))
     if any(t in text for t in TITLES):
-        for m in NAMED.finditer(text):
-            parts = [g for g in (2, 3) if m[g] and m[g][0].isupper()]
-            if parts and parts[0] == 2:
-                for g in parts:
-                    part = "family" if g == parts[-1] else TITLES[m[1]]
-                    found.append((*m.span(g), f"{_script(m[g])} {part}", m[g].lower()))
+        found += _named(text)
     kept: list[Entity] = []
-    for entity in sorted(found):
+    for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if not kept or entity[0] >= kept[-1][1]:
             kept.append(entity)
     return kept
@@ -112,6 +145,8 @@ def _like(mention: str, surrogate: str, kind: str) -> str:
         return "".join(reversed(out))
     if kind == "ip":
         return surrogate
+    if " " in kind and len(mention) == 1:
+        return surrogate[0].upper()
     return surrogate.upper() if mention.isupper() and len(mention) > 1 else surrogate.title() if " " in kind else surrogate
 
 
