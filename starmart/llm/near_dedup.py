@@ -5,6 +5,8 @@ stand in it and how rare they are in the corpus (TF-IDF). Improved consistent
 weighted sampling (Ioffe, ICDM 2010) picks one shingle per hash function so that
 two documents agree with a probability equal to their weighted Jaccard
 similarity. Three agreeing picks in a row, a band, make documents candidates.
+Picks with equal weights do the same for the plain Jaccard similarity, so copies
+that differ only in rare words meet too.
 
 Candidates are never paired with each other inside a band: each meets the most
 central document of its group. Those that do not resemble it form smaller groups
@@ -102,6 +104,14 @@ def sample(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return pick
 
 
+def sample_plain(shingles: np.ndarray) -> np.ndarray:
+    """The picks of all hash functions for a set whose shingles weigh the same (MinHash)."""
+    pick = np.full(SAMPLES, np.iinfo(np.uint64).max)
+    for at in range(0, len(shingles), 4096):
+        pick = np.minimum(pick, (shingles[at:at + 4096, None] * _FACTORS).min(axis=0))
+    return pick
+
+
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Shared weight over joint weight of two weighted sets of sorted shingles."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -115,7 +125,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def shingle_idf(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency for each bucket of shingles, counted over all of ``docs``."""
+    """Inverse document frequency for each bucket of shingles, counted over the different texts of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts, total = Shingles(), np.zeros(1 << BUCKET_BITS, np.int64), 0
         for batch in batches:
@@ -127,7 +137,7 @@ def shingle_idf(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], total))],
                                          ["bucket", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long")
+    rows = docs.select("key", "text").dropDuplicates(["key"]).select("text").mapInArrow(count, "bucket long, n long")
     rows = rows.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     bucket, n = rows["bucket"].to_numpy(), rows["n"].to_numpy()
     total = max(1, int(n[bucket < 0].sum()))
@@ -142,13 +152,15 @@ def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(shared.value)
         for batch in batches:
-            picks = []
+            picks, plain = [], []
             for text in batch["text"]:
                 found = shingles.weighted(text.as_py())
                 picks.append(sample(*found).view(np.int64) if len(found[0]) else None)
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(picks, pa.list_(pa.int64()))], ["key", "picks"])
+                plain.append(sample_plain(found[0]).view(np.int64) if len(found[0]) else None)
+            yield pa.RecordBatch.from_arrays([batch["key"], *(pa.array(x, pa.list_(pa.int64())) for x in (picks, plain))],
+                                             ["key", "picks", "plain"])
 
-    return docs.select("key", "text").mapInArrow(sign, "key long, picks array<long>")
+    return docs.select("key", "text").mapInArrow(sign, "key long, picks array<long>, plain array<long>")
 
 
 def candidate_links(signed: DataFrame) -> DataFrame:
@@ -157,12 +169,12 @@ def candidate_links(signed: DataFrame) -> DataFrame:
     ``signed`` has one row per different text: ``key`` and ``picks``.
     """
     band = [F.xxhash64(F.lit(b), *[F.col("picks")[ROWS * b + r] for r in range(ROWS)]) for b in range(BANDS)]
-    rows = signed.where("picks is not null").withColumn("bands", F.array(*band))
-    rows = rows.select("key", "picks", "bands", F.posexplode("bands").alias("band", "bucket"))
+    signed = signed.where("picks is not null").withColumn("bands", F.array(*band))
+    rows = signed.select("key", F.posexplode("bands").alias("band", "bucket"))
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = rows.join(sizes, "bucket").withColumn("n", F.log("n"))
     central = rows.groupBy("key").agg(F.sum("n").alias("central"))
-    rows = rows.drop("n").join(central, "key").checkpoint()
+    rows = rows.drop("n").join(central.join(signed, "key"), "key").checkpoint()  # picks travel only where a band is shared
     links = None
     for step in range(1, BANDS + 1):
         centre = rows.groupBy("bucket").agg(
@@ -218,8 +230,10 @@ def _classified(docs: DataFrame, threshold: float) -> DataFrame:
     idf = shingle_idf(keyed)
     path = new_work_dir(spark, "signatures")
     _signatures(keyed, idf).write.parquet(path)
-    signed = spark.read.parquet(path).groupBy("key").agg(F.first("picks").alias("picks"))
-    links = candidate_links(signed).checkpoint()
+    signed = spark.read.parquet(path).groupBy("key").agg(
+        F.first("picks").alias("picks"), F.first("plain").alias("plain"))
+    links = candidate_links(signed.select("key", "picks")).union(candidate_links(signed.select("key", F.col("plain").alias("picks"))))
+    links = links.distinct().checkpoint()
     edges = _verified(keyed, links, idf, threshold).checkpoint()
     classes = connected_components(edges.select(F.col("src").alias("id")).union(edges.select("dst")), edges)
     ids = keyed.select("doc_id", "key").join(classes.select(F.col("id").alias("key"), "component"), "key", "left")

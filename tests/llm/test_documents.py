@@ -35,6 +35,19 @@ def test_near_copies_share_a_class_and_one_stays(spark):
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == sorted([3, 9, 10, None, 12], key=str)
 
 
+def test_edited_copies_of_a_frequent_text_are_found(spark):
+    base = words(1, 200)
+    rows = [(i, " ".join(base)) for i in range(100)] + [(1000 + i, " ".join(words(100 + i, 200))) for i in range(170)]
+    for i in range(30):
+        edited = list(base)
+        for k, new in enumerate(words(500 + i, 4)):
+            edited[10 + i + 40 * k] = new
+        rows.append((200 + i, " ".join(edited)))
+    docs = spark.createDataFrame([(i, t, "en", "x") for i, t in rows], DOCS)
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    assert classes == {i: 0 if i < 1000 else i for i, _ in rows}
+
+
 def test_near_copies_of_nothing(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).collect() == []
 
