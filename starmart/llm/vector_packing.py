@@ -35,8 +35,12 @@ END = 2
 POOL = 512
 #: Sequences that leave a task together.
 SEQUENCES = 128
-#: A worker process keeps its encoder, and the words it knows, from task to task.
-encoder_of = lru_cache(maxsize=1)(WordEncoder)
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> WordEncoder:
+    """The encoder of this worker process; it keeps its words from task to task."""
+    return WordEncoder(path)
 
 
 class Limits(NamedTuple):
