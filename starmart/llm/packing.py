@@ -33,8 +33,9 @@ from starmart.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 #: Texts with these go through the tokenizer whole: Python splits words at some of them and it does not,
-#: zero bytes separate words below, and special tokens are marked by angle brackets.
-UNUSUAL = re.compile("[\x00\x1c-\x1f<>]")
+#: zero bytes separate words below, special tokens are marked by angle brackets, and accents on their own
+#: (a dotted capital I gives one) can join a letter before it is put in lower case or only after.
+UNUSUAL = re.compile("[\x00\x1c-\x1f<>\u0130\u0300-\u036f]")
 #: Marks that the tokenizer takes together; without them, full stops and commas always stand alone.
 DOUBLE = re.compile(r"[^\w\s][.,]|_[.,]")
 
@@ -60,6 +61,9 @@ class WordEncoder:
         self.separator = self._ids("\0")
         if len(self.separator) != 1:
             raise ValueError("the tokenizer needs one token for a zero byte between spaces")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
         self._forget()
 
     def _ids(self, text: str) -> np.ndarray:
@@ -71,9 +75,18 @@ class WordEncoder:
         self.pool = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
+        # The last token of a word of letters is marked as such; other words can have several such tokens.
+        letters = [w for w in words if w.isalpha()]
+        ids = self._ids(" ".join(letters))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(letters):
+            self._keep(letters, ids, np.append(0, ends[:-1])[:len(ends)], ends)
+            words = [w for w in words if not w.isalpha()]
         ids = self._ids(" \0 ".join([*words, ""]))
         ends = np.flatnonzero(ids == self.separator[0])
-        starts = np.append(0, ends[:-1] + 1)
+        self._keep(words, ids, np.append(0, ends[:-1] + 1)[:len(ends)], ends)
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         self.starts = np.append(self.starts, starts + len(self.pool))
         self.lengths = np.append(self.lengths, ends - starts)
         self.pool = np.append(self.pool, ids)

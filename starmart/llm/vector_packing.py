@@ -40,7 +40,7 @@ SEQUENCES = 128
 @lru_cache(maxsize=1)
 def encoder_of(path: str) -> WordEncoder:
     """The encoder of this worker process; it keeps its words from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(path, max_words=400_000)
 
 
 class Limits(NamedTuple):
