@@ -26,7 +26,7 @@ from starmart.sources.tables import read_table
 
 ARITY = 8
 #: Places sorted together; a multiple of ARITY, so no run is split.
-BLOCK = ARITY ** 4
+BLOCK = ARITY ** 3
 STEP = "array<struct<before: string, after: string>>"
 
 
@@ -105,8 +105,10 @@ def merkle_manifest(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     hashes ``before`` and ``after`` at each level. No leaves give no rows.
     """
     others = [c for c in leaves.columns if c not in ("tree", "hash")]
-    levels, subroots = _climb(_numbered(leaves.select("tree", "hash", F.struct(*others).alias("row")),
-                                        [*(f"row.{c}" for c in order), "hash"]))
+    spark = leaves.sparkSession
+    path = new_work_dir(spark, "leaves")
+    leaves.select("tree", "hash", F.struct(*others).alias("row")).write.parquet(path)  # sorting reads them twice
+    levels, subroots = _climb(_numbered(spark.read.parquet(path), [*(f"row.{c}" for c in order), "hash"]))
     parts = subroots.select(F.lit("").alias("tree"), "hash", F.col("tree").alias("part"))
     top_levels, root = _climb(_numbered(parts, ["part"]))
     tops = _descend(top_levels, root.select("tree", "place", F.array().cast(STEP).alias("path"), F.col("hash").alias("known")))
