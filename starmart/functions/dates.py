@@ -80,3 +80,9 @@ def clock_hour(c: str | Column = "Time") -> Column:
     """Hour of an exact ``HH:MM`` text (00-23, 00-59); NULL for anything else."""
     c = col_of(c)
     return F.when(c.rlike(CLOCK_PATTERN), F.substring(c, 1, 2).cast("int"))
+
+
+def clock_minute(c: str | Column = "Time") -> Column:
+    """Minute of the day of an exact ``HH:MM`` text; NULL for anything else."""
+    c = col_of(c)
+    return clock_hour(c) * 60 + F.when(c.rlike(CLOCK_PATTERN), F.substring(c, 4, 2).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
-from starmart.plans import publish, quality, records, reports, spatial, steps
+from starmart.plans import cube, history, patterns, publish, quality, records, reports, spatial, steps
 
 CASES = [
     (steps.project_columns, steps.PROJECT_COLUMNS_SQL),
@@ -33,6 +33,12 @@ CASES = [
     (records.dedupe_casualties, records.DEDUPE_CASUALTIES_SQL),
     (records.accident_version_changes, records.ACCIDENT_VERSION_CHANGES_SQL),
     (records.duplicate_accident_keys, records.DUPLICATE_ACCIDENT_KEYS_SQL),
+    (history.accident_totals_as_published, history.ACCIDENT_TOTALS_AS_PUBLISHED_SQL),
+    (patterns.severe_accident_patterns, patterns.SEVERE_ACCIDENT_PATTERNS_SQL),
+    (spatial.assign_missing_districts, spatial.ASSIGN_MISSING_DISTRICTS_SQL),
+    (spatial.accidents_recorded_twice, spatial.ACCIDENTS_RECORDED_TWICE_SQL),
+    (spatial.accident_density_clusters, spatial.ACCIDENT_DENSITY_CLUSTERS_SQL),
+    (cube.accident_cube, cube.ACCIDENT_CUBE_SQL),
     (quality.validate_accidents, quality.VALIDATE_ACCIDENTS_SQL),
     (quality.code_profile, quality.CODE_PROFILE_SQL),
     (quality.date_format_profile, quality.DATE_FORMAT_PROFILE_SQL),
