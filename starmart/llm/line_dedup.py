@@ -5,31 +5,40 @@ split after the word whose hash is smallest in a run of ``LINE_WORDS`` words, so
 passage is split alike wherever it stands, punctuated or not. A rolling hash over
 two neighbouring line hashes is smallest somewhere in every run of ``WINDOW``
 lines; cutting there gives chunks, and every passage of more than twice that many
-lines holds a whole chunk. Where chunks are found in several documents, all
-passages of just enough words around them are compared. The first document keeps
-a passage; later ones lose it.
+lines holds a whole chunk.
+
+Chunks that several documents have, with the lines behind them up to
+``SEED_WORDS`` words, are looked up in the first document that has them. There the
+texts themselves are compared, character by character, as far as they agree to
+both sides. Only what passes this comparison is cut: the first document keeps a
+passage; later ones lose it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import fresh_name, record_batches, slices
+from starmart.operators.joins import split_join
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
 
 WINDOW = 3
 #: Words in a line at most. With 6, any 40 words have the 7 lines that always hold a whole chunk.
 LINE_WORDS = 6
-#: Size of the bitmap of repeated chunks: 16 MB.
-FILTER_BITS = 27
+#: Words that a chunk is filled up to before it is looked up. Short phrases would lead to too many documents.
+SEED_WORDS = 12
+#: Bits in a bitmap for each hash in it, and the largest bitmap (as a power of two): 128 MB.
+FILTER_SHARE, MOST_FILTER_BITS = 16, 30
+#: Parts into which the documents that share a source are split at most.
+PARTS = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: White space and the ends of clauses, by code point; the last entry stands for all higher ones.
 SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
@@ -123,102 +132,146 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[
             yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64))], ["hash"])
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """A bit for each ``hash``, in words of 64. Its size is fixed; hashes with equal first bits share one."""
-    words = (hashes.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit"))
+def bitmap_of(hashes: DataFrame) -> np.ndarray:
+    """A bit for each stored ``hash``, in words of 64; hashes with equal first bits share one.
+
+    The bitmap grows with the number of hashes up to a fixed size. It only saves
+    work: beyond that size more rows pass it, and results stay the same.
+    """
+    bits = min(MOST_FILTER_BITS, max(16, (hashes.count() * FILTER_SHARE).bit_length()))
+    words = (hashes.select(F.shiftrightunsigned("hash", 64 - bits).alias("bit"))
              .groupBy(F.shiftright("bit", 6).alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow())
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bitmap = np.zeros(1 << (bits - 6), np.uint64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> np.uint64(64 - FILTER_BITS)
+def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which ``hashes`` have their bit set; all that were put in do."""
+    bit = hashes >> np.uint64(64 - 6 - (len(bitmap).bit_length() - 1))
     return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _spans(lines: list[str], starts: np.ndarray, repeated: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ranges of lines to compare: the shortest with ``min_words`` words from each line on, and up to each line.
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    Left out are those that no other document can have, by the chunks in them.
-    """
-    words = np.cumsum([0, *(len(x.split()) for x in lines)])
-    size = len(lines)
-    down = np.searchsorted(words, words[:-1] + min_words)
-    up = np.searchsorted(words, words[1:] - min_words, side="right") - 1
-    first = np.append(np.arange(size)[down <= size], up[up >= 0])
-    end = np.append(down[down <= size], np.arange(1, size + 1)[up >= 0])
-    first, end = np.divmod(np.unique(first * (size + 1) + end), size + 1)
-    # The first and last cut of a passage can depend on what surrounds it; the chunks between are alike everywhere.
-    low = np.searchsorted(starts, first + WINDOW + 1, side="right") - 1
-    high = np.searchsorted(np.append(starts[1:], size), end - WINDOW + 1) + 1
-    marks = np.append(0, np.cumsum(repeated))
-    possible = marks[np.maximum(low, high)] - marks[low] == np.maximum(low, high) - low
-    return first[possible], end[possible]
-
-
-def repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(key, spans)``: the parts of each text that an earlier document also has.
-
-    ``docs`` has ``key`` (a number for each different document; smaller is
-    earlier) and ``text``. ``spans`` is an array of ``start`` and ``end``, each of
-    ``min_words`` words or a few more.
-
-    Which chunks several documents have goes to the tasks as a bitmap of fixed
-    size, so texts are not shuffled for it. The bitmap only saves work: what it
-    lets through is compared by a digest of 128 bits of the whole passage.
+
+def _seed_rows(batches: Iterator[pa.RecordBatch], most_words: int, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The repeated chunks of each text, filled up with lines to ``SEED_WORDS`` words."""
+    for batch in batches:
+        texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy()
+        for a, b in slices(texts):
+            split = split_texts(texts[a:b], most_words)
+            owner, first, hashes = chunk_lines(split)
+            chosen = marked(repeated, hashes)
+            seeds, rows, starts = [], [], []
+            for i, line in zip(owner[chosen].tolist(), first[chosen].tolist(), strict=True):
+                lines, end, count = split[i], line, 0
+                while count < SEED_WORDS and end < len(lines):
+                    count += len(lines[end].split())
+                    end += 1
+                if count >= SEED_WORDS:
+                    seeds.append(xxhash.xxh3_64_intdigest("".join(lines[line:end]).strip()))
+                    rows.append(a + i)
+                    starts.append(line)
+            rows, starts = np.array(rows, np.int64), np.array(starts, np.int64)
+            sizes = np.array([len(t or "") for t in texts], np.int64)
+            for i in np.unique(rows).tolist():  # from lines to characters
+                mine = slice(*np.searchsorted(rows, [i, i + 1]))
+                starts[mine] = np.cumsum([0, *map(len, split[i - a])])[starts[mine]]
+            yield from record_batches({"hash": (np.array(seeds, np.uint64).view(np.int64), pa.int64()), "key": (keys[rows], pa.int64()),
+                                       "start": (starts, pa.int32()), "size": (sizes[rows], pa.int32())})
+
+
+def probably_in(hashes: DataFrame) -> Callable[[str], Column]:
+    """A test for whole numbers that is true for all stored ``hashes`` and hardly any others."""
+    bitmap = hashes.sparkSession.sparkContext.broadcast(bitmap_of(hashes))
+
+    @F.pandas_udf("boolean")
+    def test(values: pd.Series) -> pd.Series:
+        return pd.Series(marked(bitmap.value, values.to_numpy(np.int64).view(np.uint64)))
+
+    return test
+
+
+def shared_seeds(texts: DataFrame, min_words: int) -> DataFrame:
+    """``(key, source, at, low, high)``: texts with seeds that an earlier text, ``source``, also has.
+
+    ``at`` lists where each seed starts in the text and in the source, and only the
+    characters from ``low`` to ``high`` of the source can line up with the text.
     """
-    spark = docs.sparkSession
-    texts = docs.select("key", "text")
     most_words = line_words(min_words)
-    repeated = texts.mapInArrow(lambda batches: _chunk_rows(batches, most_words), "hash long")
-    repeated = repeated.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = spark.sparkContext.broadcast(_bitmap(repeated))
-
-    def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, keys = batch["text"].to_pylist(), batch["key"].to_pylist()
-            for a, b in slices(texts):
-                rows: tuple[list, list, list, list, list] = ([], [], [], [], [])
-                split = split_texts(texts[a:b], most_words)
-                owner, first, hashes = chunk_lines(split)
-                marked = _marked(shared.value, hashes)
-                for i in np.unique(owner[marked]).tolist():
-                    chunks = slice(np.searchsorted(owner, i), np.searchsorted(owner, i, side="right"))
-                    at = np.cumsum([0, *map(len, split[i])])
-                    starts, ends = _spans(split[i], first[chunks], marked[chunks], min_words)
-                    for s, e in zip(at[starts].tolist(), at[ends].tolist(), strict=True):
-                        digest = xxhash.xxh3_128_digest(texts[a + i][s:e].strip())
-                        for column, value in zip(rows, (digest[:8], digest[8:], keys[a + i], s, e), strict=True):
-                            column.append(value)
-                halves = [np.frombuffer(b"".join(x), np.int64) for x in rows[:2]]
-                yield from record_batches({"a": (halves[0], pa.int64()), "b": (halves[1], pa.int64()), "key": (rows[2], pa.int64()),
-                                           "start": (rows[3], pa.int32()), "end": (rows[4], pa.int32())})
-
-    path = new_work_dir(spark, "line-spans")
-    (texts.mapInArrow(list_spans, "a long, b long, key long, start int, end int")
-     .write.option("compression", "zstd").parquet(path))
-    spans = spark.read.parquet(path)
-    first = (spans.groupBy("a", "b").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-             .where("first < last").select("a", "b", "first"))
-    return (spans.join(first, ["a", "b"]).where("key > first").groupBy("key")
-            .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-
-
-def _cut(text: str, spans: list[dict], min_words: int) -> str:
-    """``text`` without the joined ``spans`` that hold at least ``min_words`` words."""
+    spark = texts.sparkSession
+    chunks = texts.select("text").mapInArrow(lambda batches: _chunk_rows(batches, most_words), "hash long")
+    repeated = _stored(chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-chunks")
+    shared = spark.sparkContext.broadcast(bitmap_of(repeated))
+    seeds = _stored(texts.mapInArrow(lambda batches: _seed_rows(batches, most_words, shared.value),
+                                     "hash long, key long, start int, size int"), "seeds")
+    # Stored, so that a passage which very many documents have can be split among tasks in the join.
+    first = _stored(seeds.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.max("key").alias("last"))
+                    .where("first.key < last").select("hash", F.col("first.key").alias("source"), F.col("first.start").alias("there")),
+                    "first-seeds")
+    shift = F.col("there") - F.col("start")
+    return (seeds.join(first, "hash").where("key > source").groupBy("key", "source")
+            .agg(F.collect_set(F.struct("start", "there")).alias("at"), F.greatest(F.min(shift), F.lit(0)).alias("low"),
+                 F.max(shift + F.col("size")).alias("high")))
+
+
+def _agreement(a: str, i: int, b: str, j: int, step: int) -> int:
+    """How many characters agree from ``a[i]`` and ``b[j]`` on (``step`` 1), or before them (``step`` -1)."""
+    room = min(len(a) - i, len(b) - j) if step > 0 else min(i, j)
+    found, size = 0, 256
+    while size and found < room:
+        size = min(size, room - found)
+        at = found if step > 0 else -found - size
+        if a[i + at:i + at + size] == b[j + at:j + at + size]:
+            found += size
+            size *= 2
+        else:
+            size //= 2
+    return found
+
+
+def _passages(text: str, source: str, low: int, at: list[dict]) -> Iterator[tuple[int, int]]:
+    """Ranges of ``text`` whose words stand in ``source`` too, which starts at character ``low`` of its document."""
+    done: dict[int, int] = {}  # for each shift, how far the texts were compared
+    for start, there in sorted((x["start"], x["there"] - low) for x in at):
+        if start < done.get(there - start, 0) or text[start:start + 1] != source[there:there + 1]:
+            continue
+        first = start - _agreement(text, start, source, there, -1)
+        last = start + _agreement(text, start, source, there, 1)
+        done[there - start] = last + 1
+        # Whole words only: neither text may go on within a word.
+        def inside(t: str, i: int) -> bool:
+            return 0 < i < len(t) and not t[i - 1].isspace() and not t[i].isspace()
+
+        if inside(text, first) or inside(source, first + there - start):
+            while first < last and not text[first].isspace():
+                first += 1
+        while first < last and text[first].isspace():
+            first += 1
+        if inside(text, last) or inside(source, last + there - start):
+            while last > first and not text[last - 1].isspace():
+                last -= 1
+        if first < last:
+            yield first, last
+
+
+def _cut(text: str, matches: list[dict], min_words: int) -> str:
+    """``text`` without the passages of at least ``min_words`` words that its sources have, joined where they touch."""
     joined: list[list[int]] = []
-    for s, e in sorted((x["start"], x["end"]) for x in spans):
+    for s, e in sorted(x for m in matches for x in _passages(text, m["part"], m["low"], m["at"]) if len(text[x[0]:x[1]].split()) >= min_words):
         if joined and s <= joined[-1][1]:
             joined[-1][1] = max(joined[-1][1], e)
         else:
             joined.append([s, e])
     kept, at = [], 0
     for s, e in joined:
-        if len(text[s:e].split()) >= min_words:
-            kept.append(text[at:s])
-            at = e
+        kept.append(text[at:s])
+        at = e
     return "".join([*kept, text[at:]])
 
 
@@ -231,19 +284,26 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     with equal ``doc_id`` and text are one document and change alike. NULL and
     empty texts stay as they are.
     """
-    key, spans = fresh_name(docs, "key"), fresh_name(docs, "spans")
+    key, matches = fresh_name(docs, "key"), fresh_name(docs, "matches")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    found = repeated_spans(keyed.where("text is not null").select(F.col(key).alias("key"), "text"), min_words)
+    texts = keyed.where("text IS NOT NULL").select(F.col(key).alias("key"), "text")
+    pairs = _stored(shared_seeds(texts, min_words), "shared-seeds")
+    # Most documents share nothing; they neither travel nor wait.
+    is_source, is_copy = (probably_in(_stored(pairs.select(F.col(c).alias("hash")).distinct(), c)) for c in ("source", "key"))
 
     @F.pandas_udf("string")
     def cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, removed in parts:
-            yield pd.Series([None if r is None else _cut(t, r, min_words) for t, r in zip(texts, removed, strict=True)],
-                            dtype=object)
-
-    joined = keyed.join(found.select(F.col("key").alias(key), F.col("spans").alias(spans)), key, "left")
-    affected = F.when(F.col(spans).isNotNull(), F.col("text"))  # the rest need not travel to Python
-    return joined.withColumn("text", F.coalesce(cut(affected, F.col(spans)), F.col("text"))).select(*docs.columns)
+        for texts, found in parts:
+            yield pd.Series([t if m is None else _cut(t, m, min_words) for t, m in zip(texts, found, strict=True)], dtype=object)
+
+    sources = texts.where(is_source("key")).dropDuplicates(["key"]).select(F.col("key").alias("source"), F.col("text").alias("whole"))
+    part = F.substring("whole", F.col("low") + 1, F.col("high") - F.col("low"))
+    found = (split_join(pairs, sources, "source", F.pmod(F.xxhash64("key"), F.lit(PARTS)))
+             .groupBy(F.col("key").alias(key)).agg(F.collect_list(F.struct("low", "at", part.alias("part"))).alias(matches)))
+    shares = fresh_name(docs, "shares")
+    flagged = keyed.withColumn(shares, is_copy(key))
+    changed = flagged.where(F.col(shares)).join(found, key, "left").withColumn("text", cut("text", matches))
+    return changed.select(*docs.columns).union(flagged.where(~F.col(shares)).select(*docs.columns))
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
