@@ -17,11 +17,11 @@ passage; later ones lose it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +40,7 @@ FILTER_SHARE, MOST_FILTER_BITS = 16, 30
 #: Parts into which the documents that share a source are split at most.
 PARTS = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0xD1342543DE82EF95)
 #: White space and the ends of clauses, by code point; the last entry stands for all higher ones.
 SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
 CLAUSE_END = np.isin(np.arange(len(SPACE)), [ord(c) for c in ".,;:!?\u0589\u060c\u061b\u061f\u06d4\u0964\u0965\u1362"])
@@ -58,8 +59,17 @@ def _lowest(values: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     return (lowest + np.arange(len(lowest)))[owner[:len(lowest)] == owner[size - 1:]]
 
 
-def split_texts(texts: list[str | None], most_words: int = LINE_WORDS) -> list[list[str]]:
-    """The lines of each text, with the white space after them; together they make up the text."""
+class Lines(NamedTuple):
+    """The lines of several texts, one after the other."""
+
+    owner: np.ndarray  # number of the text
+    start: np.ndarray  # first character, counted in that text
+    words: np.ndarray  # number of words
+    hash: np.ndarray  # of its words, whatever white space is between them
+
+
+def find_lines(texts: list[str | None], most_words: int = LINE_WORDS) -> Lines:
+    """Cut ``texts`` into lines; texts without words have none."""
     sizes = np.array([len(t or "") for t in texts], np.int64)
     chars = np.frombuffer("".join(t or "" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     known = np.minimum(chars, len(SPACE) - 1)
@@ -69,7 +79,7 @@ def split_texts(texts: list[str | None], most_words: int = LINE_WORDS) -> list[l
     opens[text_starts[sizes > 0]] = True
     starts = np.flatnonzero(opens & ~space)
     if not len(starts):
-        return [[t] if t else [] for t in texts]
+        return Lines(*np.zeros((3, 0), np.int64), np.zeros(0, np.uint64))
     word = np.cumsum(opens & ~space) - 1
     place = np.arange(len(chars)) - starts[word]
     mixed = np.where(space, np.uint64(0), (chars + np.uint64(1)) * (MIX * (np.uint64(2) * place.astype(np.uint64) + np.uint64(1))))
@@ -79,57 +89,58 @@ def split_texts(texts: list[str | None], most_words: int = LINE_WORDS) -> list[l
     # A clause ends at a line break, at punctuation before white space, and with its text.
     closes = np.append(space[1:], True) & CLAUSE_END[known] | (chars == 10)
     text_of = np.searchsorted(text_starts, starts, side="right")
-    text_ends = np.append(text_of[1:] != text_of[:-1], True)
-    last = np.logical_or.reduceat(closes, starts) | text_ends
+    last = np.logical_or.reduceat(closes, starts) | np.append(text_of[1:] != text_of[:-1], True)
     clause = np.cumsum(last) - last
     last[_lowest(hashes, clause, most_words)] = True
-    breaks = starts[1:][(last & ~text_ends)[:-1]]
-    bounds = np.searchsorted(breaks, np.append(text_starts, len(chars)))
-    lines = []
-    for i, text in enumerate(texts):
-        at = [0, *(breaks[bounds[i]:bounds[i + 1]] - text_starts[i]).tolist(), len(text or "")]
-        lines.append([text[s:e] for s, e in zip(at, at[1:], strict=False)] if text else [])
-    return lines
-
-
-def split_lines(text: str | None) -> list[str]:
-    """The lines of one text."""
-    return split_texts([text])[0]
+    ends = np.flatnonzero(last) + 1
+    first = np.append(0, ends[:-1])
+    owner = text_of[first] - 1
+    return Lines(owner, starts[first] - text_starts[owner], ends - first, _sequence_hashes(hashes, first, ends))
+
+
+def _sequence_hashes(items: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of ``items[first:end]`` for each pair; equal sequences have equal hashes wherever they stand."""
+    powers = np.cumprod(np.full(len(items), STEP))
+    sums = np.append(np.uint64(0), np.cumsum(items * powers))
+    # Dividing by the power at the start moves every sequence to the same place.
+    back = np.cumprod(np.full(len(items), np.uint64(pow(int(STEP), -1, 1 << 64))))
+    mixed = (sums[end] - sums[first]) * back[first]
+    return (mixed ^ (mixed >> np.uint64(31))) * MIX
+
+
+def find_chunks(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """The first line of each chunk and the line after it. The last line of a text ends a chunk."""
+    size = len(lines.owner)
+    if not size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    begins = np.append(True, lines.owner[1:] != lines.owner[:-1])
+    previous = np.where(begins, np.uint64(0), np.roll(lines.hash, 1))
+    rolling = lines.hash * MIX + previous * np.uint64(3)
+    rolling ^= rolling >> np.uint64(29)
+    cut = np.append(begins[1:], True)  # after this line
+    cut[_lowest(rolling, lines.owner, WINDOW)] = True
+    ends = np.flatnonzero(cut) + 1
+    return np.append(0, ends[:-1]), ends
 
 
-def chunk_lines(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of several texts given as lines: ``(text number, first line, hash)`` for each chunk.
+def find_seeds(texts: list[str | None], most_words: int = LINE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Chunks filled up with lines to ``SEED_WORDS`` words: number of the text and of the chunk, first character, hash."""
+    lines = find_lines(texts, most_words)
+    first, end = find_chunks(lines)
+    words = np.append(0, np.cumsum(lines.words))
+    end = np.maximum(end, np.searchsorted(words, words[first] + SEED_WORDS))
+    whole = np.flatnonzero(end <= np.searchsorted(lines.owner, lines.owner[first], side="right"))
+    return lines.owner[first[whole]], whole, lines.start[first[whole]], _sequence_hashes(lines.hash, first[whole], end[whole])
 
-    Lines count from 0 in their text. The last line of a text ends a chunk.
-    """
-    sizes = np.array([len(t) for t in texts], np.int64)
-    lines = np.fromiter((xxhash.xxh3_64_intdigest(x.strip()) for t in texts for x in t), np.uint64, int(sizes.sum()))
-    if not len(lines):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    first = np.cumsum(sizes) - sizes
-    previous = np.roll(lines, 1)
-    previous[first[sizes > 0]] = 0
-    rolling = lines * MIX + previous * np.uint64(3)
-    rolling ^= rolling >> np.uint64(29)
-    cut = np.zeros(len(lines), bool)  # after this line
-    cut[_lowest(rolling, owner, WINDOW)] = True
-    cut[np.cumsum(sizes[sizes > 0]) - 1] = True
-    starts = np.append(0, np.flatnonzero(cut)[:-1] + 1)
-    place = np.arange(len(lines)) - np.repeat(starts, np.diff(np.append(starts, len(lines))))
-    mixed = (lines ^ (lines >> np.uint64(31))) * (MIX + np.uint64(2) * place.astype(np.uint64) * MIX + np.uint64(2))
-    return owner[starts], starts - first[owner[starts]], np.add.reduceat(mixed, starts)
 
-
-def _chunk_rows(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[pa.RecordBatch]:
+def _seed_rows(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch["text"].to_pylist()
+        texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy()
         for a, b in slices(texts):
-            owner, _, hashes = chunk_lines(split_texts(texts[a:b], most_words))
-            order = np.lexsort((hashes, owner))
-            owner, hashes = owner[order], hashes[order]
-            new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[:len(order)]  # once per text
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64))], ["hash"])
+            owner, number, start, hashes = find_seeds(texts[a:b], most_words)
+            sizes = np.array([len(t or "") for t in texts[a:b]], np.int64)
+            yield from record_batches({"hash": (hashes.view(np.int64), pa.int64()), "key": (keys[a + owner], pa.int64()),
+                                       "number": (number, pa.int32()), "start": (start, pa.int32()), "size": (sizes[owner], pa.int32())})
 
 
 def bitmap_of(hashes: DataFrame) -> np.ndarray:
@@ -159,33 +170,6 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch], most_words: int, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The repeated chunks of each text, filled up with lines to ``SEED_WORDS`` words."""
-    for batch in batches:
-        texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy()
-        for a, b in slices(texts):
-            split = split_texts(texts[a:b], most_words)
-            owner, first, hashes = chunk_lines(split)
-            chosen = marked(repeated, hashes)
-            seeds, rows, starts = [], [], []
-            for i, line in zip(owner[chosen].tolist(), first[chosen].tolist(), strict=True):
-                lines, end, count = split[i], line, 0
-                while count < SEED_WORDS and end < len(lines):
-                    count += len(lines[end].split())
-                    end += 1
-                if count >= SEED_WORDS:
-                    seeds.append(xxhash.xxh3_64_intdigest("".join(lines[line:end]).strip()))
-                    rows.append(a + i)
-                    starts.append(line)
-            rows, starts = np.array(rows, np.int64), np.array(starts, np.int64)
-            sizes = np.array([len(t or "") for t in texts], np.int64)
-            for i in np.unique(rows).tolist():  # from lines to characters
-                mine = slice(*np.searchsorted(rows, [i, i + 1]))
-                starts[mine] = np.cumsum([0, *map(len, split[i - a])])[starts[mine]]
-            yield from record_batches({"hash": (np.array(seeds, np.uint64).view(np.int64), pa.int64()), "key": (keys[rows], pa.int64()),
-                                       "start": (starts, pa.int32()), "size": (sizes[rows], pa.int32())})
-
-
 def probably_in(hashes: DataFrame) -> Callable[[str], Column]:
     """A test for whole numbers that is true for all stored ``hashes`` and hardly any others."""
     bitmap = hashes.sparkSession.sparkContext.broadcast(bitmap_of(hashes))
@@ -200,24 +184,27 @@ def probably_in(hashes: DataFrame) -> Callable[[str], Column]:
 def shared_seeds(texts: DataFrame, min_words: int) -> DataFrame:
     """``(key, source, at, low, high)``: texts with seeds that an earlier text, ``source``, also has.
 
-    ``at`` lists where each seed starts in the text and in the source, and only the
-    characters from ``low`` to ``high`` of the source can line up with the text.
+    ``at`` lists where a row of shared seeds starts in the text and in the source, and
+    only the characters from ``low`` to ``high`` of the source can line up with the text.
     """
     most_words = line_words(min_words)
-    spark = texts.sparkSession
-    chunks = texts.select("text").mapInArrow(lambda batches: _chunk_rows(batches, most_words), "hash long")
-    repeated = _stored(chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-chunks")
-    shared = spark.sparkContext.broadcast(bitmap_of(repeated))
-    seeds = _stored(texts.mapInArrow(lambda batches: _seed_rows(batches, most_words, shared.value),
-                                     "hash long, key long, start int, size int"), "seeds")
+    seeds = _stored(texts.mapInArrow(lambda batches: _seed_rows(batches, most_words),
+                                     "hash long, key long, number int, start int, size int"), "seeds")
+    repeated = probably_in(_stored(seeds.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated"))
+    shared = _stored(seeds.where(repeated("hash")), "shared")
     # Stored, so that a passage which very many documents have can be split among tasks in the join.
-    first = _stored(seeds.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.max("key").alias("last"))
+    first = _stored(shared.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.max("key").alias("last"))
                     .where("first.key < last").select("hash", F.col("first.key").alias("source"), F.col("first.start").alias("there")),
                     "first-seeds")
     shift = F.col("there") - F.col("start")
-    return (seeds.join(first, "hash").where("key > source").groupBy("key", "source")
-            .agg(F.collect_set(F.struct("start", "there")).alias("at"), F.greatest(F.min(shift), F.lit(0)).alias("low"),
-                 F.max(shift + F.col("size")).alias("high")))
+    pairs = (shared.join(first, "hash").where("key > source").groupBy("key", "source")
+             .agg(F.sort_array(F.collect_set(F.struct("number", "start", "there"))).alias("at"),
+                  F.greatest(F.min(shift), F.lit(0)).alias("low"), F.max(shift + F.col("size")).alias("high")))
+    # Where neighbouring seeds agree, the comparison from the first one covers the others.
+    begins = F.filter("at", lambda x, i: (i == 0) | (F.col("at")[F.greatest(i - 1, F.lit(0))]["number"] + 1 != x["number"])
+                      | (F.col("at")[F.greatest(i - 1, F.lit(0))]["there"] - F.col("at")[F.greatest(i - 1, F.lit(0))]["start"]
+                         != x["there"] - x["start"]))
+    return pairs.withColumn("at", begins)
 
 
 def _agreement(a: str, i: int, b: str, j: int, step: int) -> int:

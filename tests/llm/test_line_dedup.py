@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from starmart.llm.line_dedup import chunk_lines, remove_repeated_passages, split_lines
+from starmart.llm.line_dedup import find_chunks, find_lines, find_seeds, remove_repeated_passages
 
 
 def made_up_text(seed: int, lines: int) -> str:
@@ -15,12 +15,19 @@ def made_up_text(seed: int, lines: int) -> str:
 
 def test_lines_make_up_the_text_and_chunks_do_not_depend_on_neighbours():
     texts = [made_up_text(i, n) for i, n in enumerate((1, 2, 3, 20, 0, 7))]
-    lines = [split_lines(t) for t in texts]
-    assert ["".join(x) for x in lines] == texts
-    owner, start, hashes = chunk_lines(lines)
-    for i, own in enumerate(lines):
-        _, alone, alone_hashes = chunk_lines([own])
-        assert np.array_equal(start[owner == i], alone) and np.array_equal(hashes[owner == i], alone_hashes)
+    lines = find_lines(texts)
+    first, end = find_chunks(lines)
+    owner, _, start, hashes = find_seeds(texts)
+    for i, text in enumerate(texts):
+        own = lines.owner == i
+        at = [*lines.start[own].tolist(), len(text)]
+        parts = [text[s:e] for s, e in zip(at, at[1:], strict=False)]
+        assert "".join(parts) == text and [len(p.split()) for p in parts] == lines.words[own].tolist()
+        alone = find_chunks(find_lines([text]))
+        assert np.array_equal(first[lines.owner[first] == i] - np.searchsorted(lines.owner, i), alone[0])
+        assert np.array_equal((end - first)[lines.owner[first] == i], alone[1] - alone[0])
+        _, _, alone_start, alone_hashes = find_seeds([text])
+        assert np.array_equal(start[owner == i], alone_start) and np.array_equal(hashes[owner == i], alone_hashes)
 
 
 def test_repeated_passages_stay_in_one_document(spark):
