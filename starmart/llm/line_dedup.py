@@ -1,6 +1,6 @@
 """Removal of passages that documents share, by content-defined chunks of lines.
 
-Texts are read as lines: their clauses, with long ones split further. A clause is
+Texts are read as lines: their sentences, with long ones split further. One is
 split after the word whose hash is smallest in a run of ``LINE_WORDS`` words, so a
 passage is split alike wherever it stands, punctuated or not. A rolling hash over
 two neighbouring line hashes is smallest somewhere in every run of ``WINDOW``
@@ -41,9 +41,9 @@ FILTER_SHARE, MOST_FILTER_BITS = 16, 30
 PARTS = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD1342543DE82EF95)
-#: White space and the ends of clauses, by code point; the last entry stands for all higher ones.
+#: White space and the ends of sentences, by code point; the last entry stands for all higher ones.
 SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
-CLAUSE_END = np.isin(np.arange(len(SPACE)), [ord(c) for c in ".,;:!?\u0589\u060c\u061b\u061f\u06d4\u0964\u0965\u1362"])
+SENTENCE_END = np.isin(np.arange(len(SPACE)), [ord(c) for c in ".;:!?\u0589\u061b\u061f\u06d4\u0964\u0965\u1362"])
 
 
 def line_words(min_words: int) -> int:
@@ -86,12 +86,12 @@ def find_lines(texts: list[str | None], most_words: int = LINE_WORDS) -> Lines:
     hashes = np.add.reduceat(mixed, starts)
     hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
     hashes ^= hashes >> np.uint64(29)
-    # A clause ends at a line break, at punctuation before white space, and with its text.
-    closes = np.append(space[1:], True) & CLAUSE_END[known] | (chars == 10)
+    # A sentence ends at a line break, at punctuation before white space, and with its text.
+    closes = np.append(space[1:], True) & SENTENCE_END[known] | (chars == 10)
     text_of = np.searchsorted(text_starts, starts, side="right")
     last = np.logical_or.reduceat(closes, starts) | np.append(text_of[1:] != text_of[:-1], True)
-    clause = np.cumsum(last) - last
-    last[_lowest(hashes, clause, most_words)] = True
+    sentence = np.cumsum(last) - last
+    last[_lowest(hashes, sentence, most_words)] = True
     ends = np.flatnonzero(last) + 1
     first = np.append(0, ends[:-1])
     owner = text_of[first] - 1
