@@ -39,6 +39,8 @@ SEED_WORDS = 12
 FILTER_SHARE, MOST_FILTER_BITS = 16, 30
 #: Parts into which the documents that share a source are split at most.
 PARTS = 64
+#: Characters in the unit that says how much text around a seed is compared.
+BLOCK = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD1342543DE82EF95)
 #: White space and the ends of sentences, by code point; the last entry stands for all higher ones.
@@ -123,24 +125,36 @@ def find_chunks(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     return np.append(0, ends[:-1]), ends
 
 
-def find_seeds(texts: list[str | None], most_words: int = LINE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks filled up with lines to ``SEED_WORDS`` words: number of the text and of the chunk, first character, hash."""
-    lines = find_lines(texts, most_words)
+def find_seeds(texts: list[str | None], min_words: int = 40) -> tuple[np.ndarray, ...]:
+    """Chunks filled up with lines to ``SEED_WORDS`` words, as five columns.
+
+    They are the number of the text and of the chunk, the first character, the
+    hash, and within how many blocks of ``BLOCK`` characters ``min_words`` words lie
+    before the start and behind the end.
+    """
+    lines = find_lines(texts, line_words(min_words))
     first, end = find_chunks(lines)
     words = np.append(0, np.cumsum(lines.words))
     end = np.maximum(end, np.searchsorted(words, words[first] + SEED_WORDS))
-    whole = np.flatnonzero(end <= np.searchsorted(lines.owner, lines.owner[first], side="right"))
-    return lines.owner[first[whole]], whole, lines.start[first[whole]], _sequence_hashes(lines.hash, first[whole], end[whole])
+    text_end = np.searchsorted(lines.owner, lines.owner[first], side="right")
+    whole = np.flatnonzero(end <= text_end)
+    first, end, text_end = first[whole], end[whole], text_end[whole]
+    owner, start = lines.owner[first], lines.start[first]
+    before = np.maximum(np.searchsorted(words, words[first] - min_words, side="right") - 1, np.searchsorted(lines.owner, owner))
+    behind = np.searchsorted(words, words[end] + min_words)
+    sizes = np.array([len(t or "") for t in texts], np.int64)
+    high = np.where(behind < text_end, np.append(lines.start, 0)[np.minimum(behind, len(lines.start))], sizes[owner])
+    reach = np.maximum(start - lines.start[before], high - start) // BLOCK + 1
+    return owner, whole, start, _sequence_hashes(lines.hash, first, end), reach
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[pa.RecordBatch]:
+def _seed_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy()
         for a, b in slices(texts):
-            owner, number, start, hashes = find_seeds(texts[a:b], most_words)
-            sizes = np.array([len(t or "") for t in texts[a:b]], np.int64)
+            owner, number, start, hashes, reach = find_seeds(texts[a:b], min_words)
             yield from record_batches({"hash": (hashes.view(np.int64), pa.int64()), "key": (keys[a + owner], pa.int64()),
-                                       "number": (number, pa.int32()), "start": (start, pa.int32()), "size": (sizes[owner], pa.int32())})
+                                       "number": (number, pa.int32()), "start": (start, pa.int32()), "reach": (reach, pa.int32())})
 
 
 def bitmap_of(hashes: DataFrame) -> np.ndarray:
@@ -184,22 +198,22 @@ def probably_in(hashes: DataFrame) -> Callable[[str], Column]:
 def shared_seeds(texts: DataFrame, min_words: int) -> DataFrame:
     """``(key, source, at, low, high)``: texts with seeds that an earlier text, ``source``, also has.
 
-    ``at`` lists where a row of shared seeds starts in the text and in the source, and
-    only the characters from ``low`` to ``high`` of the source can line up with the text.
+    ``at`` lists where a row of shared seeds starts in the text and in the source.
+    The characters from ``low`` to ``high`` of the source are enough to compare, as
+    what lies farther away has seeds of its own.
     """
-    most_words = line_words(min_words)
-    seeds = _stored(texts.mapInArrow(lambda batches: _seed_rows(batches, most_words),
-                                     "hash long, key long, number int, start int, size int"), "seeds")
+    seeds = _stored(texts.mapInArrow(lambda batches: _seed_rows(batches, min_words),
+                                     "hash long, key long, number int, start int, reach int"), "seeds")
     repeated = probably_in(_stored(seeds.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated"))
     shared = _stored(seeds.where(repeated("hash")), "shared")
     # Stored, so that a passage which very many documents have can be split among tasks in the join.
     first = _stored(shared.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.max("key").alias("last"))
                     .where("first.key < last").select("hash", F.col("first.key").alias("source"), F.col("first.start").alias("there")),
                     "first-seeds")
-    shift = F.col("there") - F.col("start")
+    reach = F.col("reach") * BLOCK
     pairs = (shared.join(first, "hash").where("key > source").groupBy("key", "source")
              .agg(F.sort_array(F.collect_set(F.struct("number", "start", "there"))).alias("at"),
-                  F.greatest(F.min(shift), F.lit(0)).alias("low"), F.max(shift + F.col("size")).alias("high")))
+                  F.greatest(F.min(F.col("there") - reach), F.lit(0)).alias("low"), F.max(F.col("there") + reach).alias("high")))
     # Where neighbouring seeds agree, the comparison from the first one covers the others.
     begins = F.filter("at", lambda x, i: (i == 0) | (F.col("at")[F.greatest(i - 1, F.lit(0))]["number"] + 1 != x["number"])
                       | (F.col("at")[F.greatest(i - 1, F.lit(0))]["there"] - F.col("at")[F.greatest(i - 1, F.lit(0))]["start"]
@@ -223,24 +237,26 @@ def _agreement(a: str, i: int, b: str, j: int, step: int) -> int:
 
 
 def _passages(text: str, source: str, low: int, at: list[dict]) -> Iterator[tuple[int, int]]:
-    """Ranges of ``text`` whose words stand in ``source`` too, which starts at character ``low`` of its document."""
+    """Ranges of ``text`` whose words stand in ``source`` too, a part of a document from character ``low`` on."""
     done: dict[int, int] = {}  # for each shift, how far the texts were compared
+
+    def whole_word(i: int, j: int) -> bool:
+        """Whether ``text[i]`` and ``source[j]`` both lie between words. A source ends with white space unless it was cut off."""
+        own = i in (0, len(text)) or text[i - 1].isspace() or text[i].isspace()
+        return own and (j == low == 0 or source[max(j - 1, 0)].isspace() or j < len(source) and source[j].isspace())
+
     for start, there in sorted((x["start"], x["there"] - low) for x in at):
         if start < done.get(there - start, 0) or text[start:start + 1] != source[there:there + 1]:
             continue
         first = start - _agreement(text, start, source, there, -1)
         last = start + _agreement(text, start, source, there, 1)
         done[there - start] = last + 1
-        # Whole words only: neither text may go on within a word.
-        def inside(t: str, i: int) -> bool:
-            return 0 < i < len(t) and not t[i - 1].isspace() and not t[i].isspace()
-
-        if inside(text, first) or inside(source, first + there - start):
+        if not whole_word(first, first + there - start):
             while first < last and not text[first].isspace():
                 first += 1
         while first < last and text[first].isspace():
             first += 1
-        if inside(text, last) or inside(source, last + there - start):
+        if not whole_word(last, last + there - start):
             while last > first and not text[last - 1].isspace():
                 last -= 1
         if first < last:
@@ -284,7 +300,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
             yield pd.Series([t if m is None else _cut(t, m, min_words) for t, m in zip(texts, found, strict=True)], dtype=object)
 
     sources = texts.where(is_source("key")).dropDuplicates(["key"]).select(F.col("key").alias("source"), F.col("text").alias("whole"))
-    part = F.substring("whole", F.col("low") + 1, F.col("high") - F.col("low"))
+    part = F.substring(F.concat("whole", F.lit("\n")), F.col("low") + 1, F.col("high") - F.col("low"))
     found = (split_join(pairs, sources, "source", F.pmod(F.xxhash64("key"), F.lit(PARTS)))
              .groupBy(F.col("key").alias(key)).agg(F.collect_list(F.struct("low", "at", part.alias("part"))).alias(matches)))
     shares = fresh_name(docs, "shares")

@@ -17,7 +17,7 @@ def test_lines_make_up_the_text_and_chunks_do_not_depend_on_neighbours():
     texts = [made_up_text(i, n) for i, n in enumerate((1, 2, 3, 20, 0, 7))]
     lines = find_lines(texts)
     first, end = find_chunks(lines)
-    owner, _, start, hashes = find_seeds(texts)
+    owner, _, start, hashes, reach = find_seeds(texts)
     for i, text in enumerate(texts):
         own = lines.owner == i
         at = [*lines.start[own].tolist(), len(text)]
@@ -26,8 +26,9 @@ def test_lines_make_up_the_text_and_chunks_do_not_depend_on_neighbours():
         alone = find_chunks(find_lines([text]))
         assert np.array_equal(first[lines.owner[first] == i] - np.searchsorted(lines.owner, i), alone[0])
         assert np.array_equal((end - first)[lines.owner[first] == i], alone[1] - alone[0])
-        _, _, alone_start, alone_hashes = find_seeds([text])
+        _, _, alone_start, alone_hashes, alone_reach = find_seeds([text])
         assert np.array_equal(start[owner == i], alone_start) and np.array_equal(hashes[owner == i], alone_hashes)
+        assert np.array_equal(reach[owner == i], alone_reach)
 
 
 def test_repeated_passages_stay_in_one_document(spark):
