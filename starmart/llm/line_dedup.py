@@ -180,7 +180,7 @@ def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
