@@ -64,13 +64,18 @@ def select_by_name(df: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*picked)
 
 
+# Stands for unquoted empty fields while a file is read, so that quoted ones stay empty texts. No field can be equal to it.
+_NO_VALUE = "\0no value\0"
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A headed CSV file or folder with every field as text; empty fields are NULL.
+    """A headed CSV file or folder with every field as text; empty fields are NULL, and empty ones in quotes are empty texts.
 
     Rows with too few or too many fields raise. Spark only notices them when it parses whole rows.
     Texts with line breaks need ``multi_line``, which reads each file in one task.
     """
     reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST")
+    reader = reader.option("nullValue", _NO_VALUE).option("emptyValue", "")
     return reader.option("columnPruning", False).option("multiLine", multi_line).option("escape", '"').csv(path)
 
 

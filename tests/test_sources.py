@@ -9,8 +9,9 @@ import pytest
 from starmart.functions.dates import clock_hour
 from starmart.sources import catalog
 from starmart.sources.csv_scan import (
-    MissingColumnError,
     inferred_types,
+    MissingColumnError,
+    read_csv_text,
     scan_accident_csv,
     scan_csv,
     scan_vehicle_csv,
@@ -114,3 +115,10 @@ def test_failed_write_keeps_the_old_table(spark):
     assert catalog.read_table(spark, "keep_old", "t").count() == 3
     catalog.overwrite_table(spark.range(4), "keep_old", "t")
     assert catalog.read_table(spark, "keep_old", "t").count() == 4
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_quoted_empty_fields_are_empty_texts(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text('a,b,c\n"",,x\n,"",y\n')
+    rows = read_csv_text(spark, str(tmp_path / "a.csv"), multi_line).collect()
+    assert [tuple(r) for r in rows] == [("", None, "x"), (None, "", "y")]
