@@ -64,24 +64,26 @@ class WordScores(dict):
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(start, end, score)`` in one pass; ``end`` is exclusive."""
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    # Start, end, total before, total after, and the latest earlier segment that began lower (-1: none).
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        start, low = i, before
-        while found:
+        start, low, lower = i, before, len(found) - 1
+        while True:
+            # Segments that did not begin lower are stepped over once; later searches follow the link past them.
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
             # The latest segment that began lower decides: join it if it also ended lower.
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= total:
+            if lower < 0 or found[lower][3] >= total:
                 break
-            start, low = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, i + 1, low, total))
-    return [(s, e, high - low) for s, e, low, high in found]
+            start, _, low, _, link = found[lower]
+            del found[lower:]
+            lower = link
+        found.append((start, i + 1, low, total, lower))
+    return [(s, e, high - low) for s, e, low, high, _ in found]
 
 
 @dataclass
