@@ -51,8 +51,9 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hints=("private key",)),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hints=("eyj",)),
-    Rule("url_password", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/@]+@", hints=("://",)),
+    # These two start at the beginning of a run only, so that long runs are read once.
+    Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hints=("eyj",)),
+    Rule("url_password", r"(?<![a-z0-9+.-])[a-z0-9+.-]+://[^\s/:@]+:[^\s/@]+@", hints=("://",)),
 )
 LEDGER = "blob string, versions array<string>, spans array<struct<version: string, start: int, end: int>>"
 

@@ -75,6 +75,17 @@ def test_values_must_correspond(spark):
     assert find_leaks(docs, items, min_share=0.95).collect() == []
 
 
+def test_a_changed_value_costs_only_its_own_windows(spark):
+    changed = ASKED[::-1].replace("04", "14", 1)[::-1]  # the last 40 becomes 41
+    texts = [(1, changed), (2, "He said: to be, or NOT to be!"), (3, "to be or to be"), (4, "?!"), (5, changed)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("doc_id", "text", "text as key")
+    items = spark.createDataFrame([(7, ASKED), (8, "To be or not to be"), (9, "..."), (8, "To be or not to be")],
+                                  "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["windows"] for r in find_leaks(docs, items).collect()}
+    total = len(ASKED.split()) - 7
+    assert found == {(1, 7): total - 2, (5, 7): total - 2, (2, 8): 1}
+
+
 def test_packing_plan_fills_sequences_without_gaps():
     r = random.Random(5)
     for capacity in (10, 64):
@@ -120,6 +131,11 @@ def test_maximal_segments_match_the_definition():
             sum(sum(scores[i:j]) for i, j in recursive(scores, 0, len(scores))))
 
 
+def test_segments_of_long_falling_totals_are_found_quickly():
+    segments = maximal_segments([1.0, -2.0] * 500_000)
+    assert len(segments) == 500_000 and segments[-1] == (999_998, 999_999, 1.0)
+
+
 def test_toxic_documents_go(spark, tmp_path):
     # Invented texts: the word "grobnak" marks the toxic ones.
     def text(i: int) -> str:
