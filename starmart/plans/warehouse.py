@@ -19,7 +19,7 @@ columns, which is cheaper than holding whole inputs in memory at scale.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -319,6 +319,31 @@ def resume_warehouse_refresh(spark: SparkSession, data_dir: str, database: str =
     return build_warehouse(spark, data_dir, database, tables, driver_block)
 
 
+def largest_extracts(tables: Sequence[DataFrame]) -> list[str]:
+    """The ``Source_File`` with most rows in each table; among equals the first by code point."""
+    counts = [t.groupBy("Source_File").count().orderBy(F.desc("count"), "Source_File").first() for t in tables]
+    return [c["Source_File"] for c in counts if c]
+
+
+def withdraw_extracts(spark: SparkSession, data_dir: str, source_files: Sequence[str] | None = None,
+                      database: str = "starmart", tables: Mapping[str, str] | None = None,
+                      driver_block: int = DRIVER_BLOCK) -> DataFrame:
+    """Take faulty extracts out of the warehouse; returns the fact from the catalog.
+
+    ``source_files`` names the extracts (default: the largest of each record
+    table). All six tables become what a full refresh without any row of them
+    writes, so rows that another extract also holds stay. Driver IDs are positions
+    and close up, which is why the tables are built again and not edited. The
+    tables change only once all data is written. Names that do not occur change
+    nothing.
+    """
+    records = [read_table(spark, data_dir, n) for n in ("accidents", "vehicles", "casualties")]
+    names = largest_extracts(records) if source_files is None else list(source_files)
+    withdrawn = spark.createDataFrame([(n,) for n in names], "Source_File string")
+    refresh_warehouse(*[r.join(withdrawn, "Source_File", "left_anti") for r in records], database, tables, driver_block)
+    return catalog.read_table(spark, database, {**DEFAULT_TABLES, **(tables or {})}["fact_accidents"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 DIM_ROADS_SQL = """
@@ -422,3 +447,10 @@ def _current_fact_sql() -> str:
 
 
 CURRENT_FACT_ACCIDENTS_SQL = _current_fact_sql()
+
+_LARGEST = " UNION ALL ".join(
+    f"(SELECT Source_File FROM {t} GROUP BY Source_File ORDER BY count(*) DESC, Source_File LIMIT 1)"
+    for t in ("accidents", "vehicles", "casualties"))
+_REMAINING = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE Source_File NOT IN (SELECT * FROM withdrawn))"
+                       for t in ("accidents", "vehicles", "casualties"))
+WITHDRAW_EXTRACTS_SQL = f"WITH withdrawn AS ({_LARGEST}), {_REMAINING} SELECT * FROM ({FACT_ACCIDENTS_SQL})"

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same
+from pyspark.errors import AnalysisException
 
 from starmart.plans import cube, history, patterns, publish, quality, records, reports, spatial, steps
+from starmart.sources.snapshots import snapshot_path
 
 CASES = [
     (steps.project_columns, steps.PROJECT_COLUMNS_SQL),
@@ -101,3 +103,7 @@ def test_export_rerun_replaces_the_whole_export(spark, odd_dir, tmp_path):
     first = sorted(map(tuple, publish.export_accidents_by_year(spark, odd_dir, out).collect()), key=repr)
     second = sorted(map(tuple, publish.export_accidents_by_year(spark, odd_dir, out).collect()), key=repr)
     assert first == second
+    # The export folder itself can't be misread as both exports together.
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(out)
+    assert spark.read.parquet(snapshot_path(spark, out)).count() == sum(n for _, n in first)
