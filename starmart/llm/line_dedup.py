@@ -41,6 +41,8 @@ FILTER_SHARE, MOST_FILTER_BITS = 16, 30
 PARTS = 64
 #: Characters in the unit that says how much text around a seed is compared.
 BLOCK = 64
+#: Characters read at once; their arrays should fit into a processor's cache.
+SLICE = 250_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD1342543DE82EF95)
 #: White space and the ends of sentences, by code point; the last entry stands for all higher ones.
@@ -74,24 +76,27 @@ def find_lines(texts: list[str | None], most_words: int = LINE_WORDS) -> Lines:
     """Cut ``texts`` into lines; texts without words have none."""
     sizes = np.array([len(t or "") for t in texts], np.int64)
     chars = np.frombuffer("".join(t or "" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    known = np.minimum(chars, len(SPACE) - 1)
-    space = SPACE[known]
+    space = np.take(SPACE, chars, mode="clip")
     text_starts = np.cumsum(sizes) - sizes
     opens = np.append(True, space[:-1])[:len(chars)]
     opens[text_starts[sizes > 0]] = True
     starts = np.flatnonzero(opens & ~space)
     if not len(starts):
         return Lines(*np.zeros((3, 0), np.int64), np.zeros(0, np.uint64))
-    word = np.cumsum(opens & ~space) - 1
-    place = np.arange(len(chars)) - starts[word]
-    mixed = np.where(space, np.uint64(0), (chars + np.uint64(1)) * (MIX * (np.uint64(2) * place.astype(np.uint64) + np.uint64(1))))
-    hashes = np.add.reduceat(mixed, starts)
+    # The hash of a word adds up its characters, each times an odd number that grows with its place in the word.
+    codes = (chars + np.uint64(1)) * ~space
+    odd = np.uint64(2) * starts.astype(np.uint64) - np.uint64(1)
+    hashes = MIX * (np.uint64(2) * np.add.reduceat(codes * np.arange(len(chars), dtype=np.uint64), starts)
+                    - odd * np.add.reduceat(codes, starts))
     hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
     hashes ^= hashes >> np.uint64(29)
     # A sentence ends at a line break, at punctuation before white space, and with its text.
-    closes = np.append(space[1:], True) & SENTENCE_END[known] | (chars == 10)
     text_of = np.searchsorted(text_starts, starts, side="right")
-    last = np.logical_or.reduceat(closes, starts) | np.append(text_of[1:] != text_of[:-1], True)
+    last = np.append(text_of[1:] != text_of[:-1], True)
+    word_ends = np.flatnonzero(space[1:] & ~space[:-1])
+    closing = word_ends[np.take(SENTENCE_END, chars[word_ends], mode="clip")]
+    for closes in (closing, np.flatnonzero(chars == 10)):
+        last[np.searchsorted(starts, closes[closes >= starts[0]], side="right") - 1] = True
     sentence = np.cumsum(last) - last
     last[_lowest(hashes, sentence, most_words)] = True
     ends = np.flatnonzero(last) + 1
@@ -151,7 +156,7 @@ def find_seeds(texts: list[str | None], min_words: int = 40) -> tuple[np.ndarray
 def _seed_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy()
-        for a, b in slices(texts):
+        for a, b in slices(texts, SLICE):
             owner, number, start, hashes, reach = find_seeds(texts[a:b], min_words)
             yield from record_batches({"hash": (hashes.view(np.int64), pa.int64()), "key": (keys[a + owner], pa.int64()),
                                        "number": (number, pa.int32()), "start": (start, pa.int32()), "reach": (reach, pa.int32())})
