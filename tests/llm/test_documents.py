@@ -9,7 +9,7 @@ import pytest
 from starmart.llm.decontamination import drop_leaks, find_leaks
 from starmart.llm.near_dedup import keep_one_per_class, near_duplicate_classes
 from starmart.llm.packing import pack, plan_packing
-from starmart.llm.quality import fit_forest, judge, repeated_words
+from starmart.llm.quality import IsolationForest, fit_forest, judge, repeated_words
 from starmart.llm.toxicity import drop_toxic, maximal_segments
 
 DOCS = "doc_id long, text string, lang string, key string"
@@ -163,3 +163,17 @@ def test_quality_of_odd_rows_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     rows = {r["doc_id"]: (r["n_words"], r["base_failed"], r["kept"]) for r in judge(docs, *fit_forest(docs, labels)).collect()}
     assert rows == {1: (0, True, False), 2: (50, False, True), None: (100, True, False)}
+
+
+def test_every_labelled_document_shapes_the_quality_forest(spark):
+    # Invented texts.
+    docs = spark.range(6000).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 30), x -> 'word' || pmod(xxhash64(x, id), 100000)), ' ') AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    planted, seen = IsolationForest.settle, []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(IsolationForest, "settle", lambda self, reached: seen.append(reached) or planted(self, reached))
+        forest, threshold = fit_forest(docs, labels)
+    shaping = docs.where("pmod(xxhash64(doc_id), 2) = 0").count()
+    assert (seen[0].sum(axis=1) == shaping).all() and shaping > 2500
+    rows = judge(docs, forest, threshold).where("pmod(xxhash64(doc_id), 2) = 1").collect()
+    assert sum(not r["kept"] for r in rows) <= 0.005 * len(rows)
