@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import codes, dates
 from starmart.plans.common import load_current, load_vehicle_records
+from starmart.session import new_work_dir
 
 TRAIN_YEARS = (2015, 2021)
 SCORE_YEAR = 2022
@@ -90,8 +91,10 @@ def score_ksi(features: DataFrame, train_years: tuple[int, int] = TRAIN_YEARS, s
 
 def severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """KSI probability for every current 2022 accident, from a model trained on 2015 to 2021."""
-    features = accident_features(load_current(spark, data_dir), load_vehicle_records(spark, data_dir))
-    return score_ksi(features)
+    # Fitting and scoring read the features several times, so they are computed and stored once.
+    path = new_work_dir(spark, "ksi-features")
+    accident_features(load_current(spark, data_dir), load_vehicle_records(spark, data_dir)).write.parquet(path)
+    return score_ksi(spark.read.parquet(path))
 
 
 def roc_auc(scored: DataFrame) -> float:
