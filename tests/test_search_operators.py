@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 import random
@@ -70,6 +71,29 @@ def test_every_close_pair_is_found_once(spark, max_km, apart):
     assert sorted(got) == expected and (expected or not max_km)
 
 
+def test_dense_clusters_store_no_pairs(spark, tmp_path, monkeypatch):
+    # Made-up accidents: 70 within some metres and days, one at their edge, and one far away.
+    day = dt.datetime(2021, 1, 1)
+    rows = [(f"A{i:02}", 1 + i * 1e-6, 52.0, f"{1 + i % 5:02}/01/2021", day, "e1") for i in range(70)]
+    rows += [("B1", 1.0, 52.0, "02/02/2021", day, "e1"), ("B2", 3.0, 52.0, "01/01/2021", day, "e1")]
+    spark.createDataFrame(rows, "Accident_Index string, Longitude double, Latitude double, Date string, Loaded_At timestamp, "
+                                "Source_File string").write.parquet(str(tmp_path / "accidents.parquet"))
+    stored, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+
+    def counted(df, eager=True):
+        kept = checkpoint(df, eager)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(kind, "checkpoint", counted)
+    got = {r["Accident_Index"]: tuple(r)[1:] for r in spatial.accident_density_clusters(spark, str(tmp_path)).select(
+        "Accident_Index", "cluster", "is_core", "neighbours").collect()}
+    late = sum(i % 5 >= 2 for i in range(70))  # at most 30 days before B1
+    assert got == {f"A{i:02}": ("A00", True, 69 + (i % 5 >= 2)) for i in range(70)} | {"B1": ("A00", True, late)}
+    assert max(stored) <= len(rows)
+
+
 def plain_cores(edges: set[tuple[int, int]]) -> dict[int, int]:
     """Core numbers by taking away the vertex with fewest neighbours again and again."""
     near = {}
