@@ -8,9 +8,8 @@ after a failure is skipped, and the query checkpoint records source progress
 and operator state. Stopping after any batch and starting again with the
 same checkpoint and output folders continues without loss or repeats.
 
-* ``stream_current_accidents``  upsert: a streaming aggregation keeps the
-  newest version per accident in the state store; each batch appends the
-  keys it changed
+* ``stream_current_accidents``  upsert: each batch appends the accidents it
+  adds or replaces to a table keyed by accident
 * ``stream_casualty_means``     de-duplicates records in the state store and
   keeps exact running means per accident
 * ``stream_validate_extracts``  routes rows to clean and quarantine sinks
@@ -30,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart import schemas
 from starmart.functions import dates
 from starmart.operators.joins import broadcast_if_small
-from starmart.operators.versions import latest_per_key, version_rank
+from starmart.operators.versions import latest_per_key, newer_versions
+from starmart.plans.maintenance import rivals
 from starmart.plans.quality import flag_accidents
 from starmart.sources.epoch_log import EpochLog
 
@@ -83,17 +83,18 @@ def _start(df: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], log
 
 def stream_current_accidents(rows: DataFrame, output_dir: str, checkpoint_dir: str,
                              run_once: bool = True) -> StreamingQuery:
-    """Keep the current version of every accident; each batch appends the accidents it changed."""
-    columns = rows.columns
-    rank = version_rank(columns, "Loaded_At")
-    best = rows.groupBy(KEY).agg(F.min(F.struct(rank.alias("r"), F.struct(*columns).alias("row"))).alias("b"))
-    updated = best.select(*[F.col(f"b.row.{c}").alias(c) for c in columns])
+    """Keep the current version of every accident; each batch appends the accidents it adds or replaces.
+
+    A batch is compared only with held rows that can be newer than its own, so
+    its cost and memory follow the batch and not the size of the table.
+    """
     log = EpochLog(rows.sparkSession, output_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, {"changes": batch})
+        if batch_id not in log.committed_steps():
+            log.append(batch_id, {"changes": newer_versions(batch, rivals(log, batch), KEY, "Loaded_At")})
 
-    return _start(updated, "update", sink, log, checkpoint_dir, run_once)
+    return _start(rows, "append", sink, log, checkpoint_dir, run_once)
 
 
 def current_accidents_result(spark: SparkSession, output_dir: str) -> DataFrame | None:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.versions import latest_per_key
+from starmart.sources.epoch_log import EpochLog
 from starmart.streaming import jobs
 
 SCHEMA = ("Accident_Index string, Police_Force int, Accident_Severity int, Date string, Day_of_Week int, "
@@ -91,6 +92,11 @@ def test_current_accidents_survive_a_restart(spark, tmp_path):
     assert got == sorted(map(tuple, latest_per_key(every, "Accident_Index", "Loaded_At").collect()))
 
 
+def test_accidents_received_again_are_not_written_again(spark, tmp_path):
+    out = run_in_two_parts(spark, tmp_path, jobs.stream_current_accidents, [EXTRACTS, EXTRACTS])
+    assert EpochLog(spark, out).read("changes").count() == jobs.current_accidents_result(spark, out).count() == 9
+
+
 def test_validation_routes_every_streamed_row_once(spark, tmp_path):
     out = run_in_two_parts(spark, tmp_path, jobs.stream_validate_extracts, [EXTRACTS[:1], EXTRACTS[1:]])
     result = jobs.validated_result(spark, out)
