@@ -11,7 +11,7 @@ same checkpoint and output folders continues without loss or repeats.
 * ``stream_current_accidents``  upsert: each batch appends the accidents it
   adds or replaces to a table keyed by accident
 * ``stream_casualty_means``     de-duplicates records in the state store and
-  keeps exact running means per accident
+  keeps exact running sums per accident, which give its means
 * ``stream_validate_extracts``  routes rows to clean and quarantine sinks
 * ``stream_daily_counts_watermark`` counts rows per force and day, dropping
   rows behind a watermark that advances extract by extract
@@ -106,29 +106,33 @@ def current_accidents_result(spark: SparkSession, output_dir: str) -> DataFrame
 
 def stream_casualty_means(rows: DataFrame, output_dir: str, checkpoint_dir: str,
                           run_once: bool = True) -> StreamingQuery:
-    """Running per-accident means over distinct casualty records."""
+    """Running per-accident means over distinct casualty records.
+
+    The state store remembers the records received. Each batch appends the sums
+    of its new records per accident, and all sums together give the means.
+    """
     content = [c for c in rows.columns if c not in schemas.LOAD_COLUMNS]
-    means = rows.dropDuplicates(content).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.avg("Age_of_Casualty").alias("Average_Casualty_Age"),
-        F.avg("Casualty_Severity").alias("Average_Casualty_Severity"),
-    )
     log = EpochLog(rows.sparkSession, output_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, {"means": batch})
+        log.append(batch_id, {"sums": batch.groupBy(KEY).agg(
+            F.count(F.lit(1)).alias("records"),
+            F.sum("Age_of_Casualty").alias("ages"), F.count("Age_of_Casualty").alias("aged"),
+            F.sum("Casualty_Severity").alias("severities"), F.count("Casualty_Severity").alias("rated"),
+        )})
 
-    return _start(means, "update", sink, log, checkpoint_dir, run_once)
+    return _start(rows.dropDuplicates(content), "append", sink, log, checkpoint_dir, run_once)
 
 
 def casualty_means_result(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    means = EpochLog(spark, output_dir).read("means")
-    if means is None:
+    sums = EpochLog(spark, output_dir).read("sums")
+    if sums is None:
         return None
-    # The last update of each accident holds its final means.
-    last = means.groupBy(KEY).agg(F.max_by(F.struct("records", "Average_Casualty_Age",
-                                                    "Average_Casualty_Severity"), "__step").alias("m"))
-    return last.select(KEY, "m.records", "m.Average_Casualty_Age", "m.Average_Casualty_Severity")
+    return sums.groupBy(KEY).agg(
+        F.sum("records").alias("records"),
+        F.try_divide(F.sum("ages"), F.sum("aged")).alias("Average_Casualty_Age"),
+        F.try_divide(F.sum("severities"), F.sum("rated")).alias("Average_Casualty_Severity"),
+    )
 
 
 # ---------------------------------------------------------------- validation

@@ -97,6 +97,20 @@ def test_accidents_received_again_are_not_written_again(spark, tmp_path):
     assert EpochLog(spark, out).read("changes").count() == jobs.current_accidents_result(spark, out).count() == 9
 
 
+def test_casualty_means_keep_state_for_received_records_only(spark, tmp_path):
+    # Made-up casualties; the second extract repeats one record and adds others.
+    schema = "Accident_Index string, Casualty_Reference int, Age_of_Casualty int, Casualty_Severity int, Loaded_At timestamp, Source_File string"
+    extracts = [[("A1", 1, 20, 3), ("A1", 2, None, 2), ("A2", 1, None, 3)], [("A1", 1, 20, 3), ("A1", 3, 41, 3), ("A3", 1, -1, 1)]]
+    landing, out, check = (str(tmp_path / x) for x in ("landing", "out", "checkpoint"))
+    for i, rows in enumerate(extracts):
+        df = spark.createDataFrame([(*r, load(i), f"e{i}") for r in rows], schema)
+        df.coalesce(1).write.parquet(f"{landing}/part-{i}")
+        jobs.stream_casualty_means(jobs.read_extract_stream(spark, landing, df.schema), out, check).awaitTermination()
+    got = {r[0]: tuple(r)[1:] for r in jobs.casualty_means_result(spark, out).collect()}
+    assert got == {"A1": (3, 30.5, pytest.approx(8 / 3)), "A2": (1, None, 3.0), "A3": (1, -1.0, 1.0)}
+    assert [p.name for p in (tmp_path / "checkpoint" / "state").iterdir() if p.is_dir()] == ["0"]
+
+
 def test_validation_routes_every_streamed_row_once(spark, tmp_path):
     out = run_in_two_parts(spark, tmp_path, jobs.stream_validate_extracts, [EXTRACTS[:1], EXTRACTS[1:]])
     result = jobs.validated_result(spark, out)
