@@ -187,7 +187,9 @@ def stream_daily_counts_watermark(rows: DataFrame, output_dir: str, checkpoint_d
     """
     spark = rows.sparkSession
     log = EpochLog(spark, output_dir)
-    dated = rows.withColumn("event_date", dates.strict_date("Date")).where(F.col("event_date").isNotNull())
+    # Batches are cached, so they keep only the columns that are counted or tell the order of extracts.
+    dated = rows.select("Police_Force", "Loaded_At", "Source_File", dates.strict_date("Date").alias("event_date"))
+    dated = dated.where(F.col("event_date").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_id in log.committed_steps():
