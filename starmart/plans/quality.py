@@ -30,15 +30,27 @@ from starmart.sources.tables import read_table
 VALIDATION_RULES = ("bad_date", "bad_severity", "missing_condition", "weekday_mismatch")
 
 
+def on_its_weekday() -> Column:
+    """Whether ``Date`` is valid and ``Day_of_Week`` is its weekday; never NULL."""
+    return F.coalesce(F.col("Day_of_Week") == F.dayofweek(dates.strict_date("Date")), F.lit(False))
+
+
+def known_severity() -> Column:
+    return F.coalesce(F.col("Accident_Severity").isin(1, 2, 3), F.lit(False))
+
+
+def lacks_condition() -> Column:
+    return F.greatest(*[F.col(c).isNull() for c in codes.CONDITION_CODES])
+
+
 def validation_reasons() -> Column:
     """Sorted list of the rules an accident row breaks; empty when none."""
-    parsed = dates.strict_date("Date")
+    bad_date = dates.strict_date("Date").isNull()
     broken = {
-        "bad_date": parsed.isNull(),
-        "bad_severity": ~F.coalesce(F.col("Accident_Severity").isin(1, 2, 3), F.lit(False)),
-        "missing_condition": F.greatest(*[F.col(c).isNull() for c in codes.CONDITION_CODES]),
-        "weekday_mismatch": parsed.isNotNull()
-        & ~F.coalesce(F.col("Day_of_Week") == F.dayofweek(parsed), F.lit(False)),
+        "bad_date": bad_date,
+        "bad_severity": ~known_severity(),
+        "missing_condition": lacks_condition(),
+        "weekday_mismatch": ~bad_date & ~on_its_weekday(),
     }
     flagged = F.array(*[F.when(broken[name], F.lit(name)) for name in sorted(broken)])
     return F.filter(flagged, lambda x: x.isNotNull())
@@ -49,10 +61,21 @@ def flag_accidents(accidents: DataFrame) -> DataFrame:
     return accidents.withColumn("reasons", validation_reasons())
 
 
-def route_accidents(flagged: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write rows without reasons (all columns) to ``clean_path`` and the rest, with reasons, to quarantine."""
-    flagged.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(clean_path)
-    flagged.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(quarantine_path)
+def split_accidents(accidents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no rule, and the others with ``reasons`` appended.
+
+    Rows are told apart before reasons are listed: one look at the date covers
+    both date rules, and most rows have no reasons.
+    """
+    clean = known_severity() & ~lacks_condition() & on_its_weekday()
+    return accidents.where(clean), flag_accidents(accidents.where(~clean))
+
+
+def route_accidents(accidents: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write rows that break no rule (all columns) to ``clean_path`` and the rest, with reasons, to quarantine."""
+    clean, quarantine = split_accidents(accidents)
+    clean.write.mode("errorifexists").parquet(clean_path)
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
 
 
 def validate_accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,8 +86,7 @@ def validate_accidents(spark: SparkSession, data_dir: str, output_dir: str | Non
     from both, so together they are shown to hold every input row once.
     """
     output_dir = output_dir or new_work_dir(spark, "validated-accidents")
-    flagged = flag_accidents(read_table(spark, data_dir, "accidents"))
-    route_accidents(flagged, f"{output_dir}/clean", f"{output_dir}/quarantine")
+    route_accidents(read_table(spark, data_dir, "accidents"), f"{output_dir}/clean", f"{output_dir}/quarantine")
     keep = ["Accident_Index", "Loaded_At", "Source_File"]
     clean = spark.read.parquet(f"{output_dir}/clean").select(*keep, F.array().cast("array<string>").alias("reasons"))
     quarantine = spark.read.parquet(f"{output_dir}/quarantine").select(*keep, "reasons")

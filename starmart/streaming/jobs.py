@@ -31,7 +31,7 @@ from starmart.functions import dates
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.versions import latest_per_key, newer_versions
 from starmart.plans.maintenance import rivals
-from starmart.plans.quality import flag_accidents
+from starmart.plans.quality import split_accidents
 from starmart.sources.epoch_log import EpochLog
 
 KEY = "Accident_Index"
@@ -143,12 +143,9 @@ def stream_validate_extracts(rows: DataFrame, output_dir: str, checkpoint_dir: s
     log = EpochLog(rows.sparkSession, output_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_accidents(batch).persist()
-        log.append(batch_id, {
-            "clean": flagged.where(F.size("reasons") == 0).drop("reasons"),
-            "quarantine": flagged.where(F.size("reasons") > 0),
-        })
-        flagged.unpersist()
+        # Reading a batch once for each sink costs less than caching all its columns.
+        clean, quarantine = split_accidents(batch)
+        log.append(batch_id, {"clean": clean, "quarantine": quarantine})
 
     return _start(rows, "append", sink, log, checkpoint_dir, run_once)
 

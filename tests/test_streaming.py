@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.versions import latest_per_key
+from starmart.plans.quality import flag_accidents, split_accidents
 from starmart.sources.epoch_log import EpochLog
 from starmart.streaming import jobs
 
@@ -119,6 +121,24 @@ def test_validation_routes_every_streamed_row_once(spark, tmp_path):
     assert bad == {"A3"}
 
 
+def test_rows_are_split_by_the_rules_that_give_reasons(spark):
+    # Made-up rows: every mix of good, odd and missing dates, weekdays, severities and conditions. 10/05/2020 was a Sunday.
+    mixes = itertools.product(["10/05/2020", "31/02/2020", "10/05/0000", "1/5/2020", None], [1, 2, None], [3, 4, None], [-1, None])
+    rows = spark.createDataFrame(list(mixes), "Date string, Day_of_Week int, Accident_Severity int, Light_Conditions int").withColumns(
+        {"Weather_Conditions": F.lit(1), "Road_Surface_Conditions": F.lit(1)})
+    clean, quarantine = split_accidents(rows)
+    assert [tuple(r)[:4] for r in clean.collect()] == [("10/05/2020", 1, 3, -1)]
+    flagged = flag_accidents(rows).where(F.size("reasons") > 0)
+    assert quarantine.count() == 89 and quarantine.exceptAll(flagged).isEmpty()
+
+
+def test_validation_does_not_cache_batches(spark, tmp_path, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda df, *_: cached.append(df) or df)
+    run_in_two_parts(spark, tmp_path, jobs.stream_validate_extracts, [EXTRACTS[:1], EXTRACTS[1:]])
+    assert not cached
+
+
 def test_an_extract_in_several_batches_is_not_late_by_its_own_dates(spark, tmp_path):
     # Made-up extracts: the second one starts with its newest row; the older one comes in a later batch.
     first = ("e1", 0, [("A1", 1, 3, "01/01/2020")])
