@@ -13,8 +13,9 @@ declared. The tables:
 
 ``build_warehouse`` computes the vehicle keys once, so the drivers dimension
 and the fact always agree, and replaces the six catalog tables with the fact
-written last. Parquet inputs are not cached: every table reads only its own
-columns, which is cheaper than holding whole inputs in memory at scale.
+written last. Inputs are not cached: every table reads only its own columns,
+which is cheaper than holding whole inputs in memory at scale. The roads,
+conditions and dates dimensions, which have few distinct rows, share one reading.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from starmart.operators.joins import split_join
 from starmart.operators.keys import positional_ids
 from starmart.operators.versions import distinct_records
 from starmart.plans.common import WITH_RECORDS_SQL, current_accident_rows
+from starmart.session import ensure_checkpointing
 from starmart.sources import catalog
 from starmart.sources.csv_scan import read_csv_text, select_by_name
 from starmart.sources.tables import read_table
@@ -101,6 +103,24 @@ def conditions_dimension(accidents: DataFrame) -> DataFrame:
     return keyed.distinct()
 
 
+# The accident columns that the dimensions with few distinct rows are made of.
+DISTINCT_SOURCES = {
+    "dim_roads": ["First_Road_Number", "Road_Type", "First_Road_Class"],
+    "dim_conditions": codes.CONDITION_CODES,
+    "dim_dates": ["Date", "Day_of_Week"],
+}
+
+
+def distinct_sources(accidents: DataFrame) -> dict[str, DataFrame]:
+    """For each dimension in ``DISTINCT_SOURCES`` the distinct rows of its columns, found in one reading of ``accidents``."""
+    ensure_checkpointing(accidents.sparkSession)
+    sets = DISTINCT_SOURCES.values()
+    # grouping() is 0 for a column of the set that a row belongs to.
+    member = [F.grouping(columns[0]).alias(name) for name, columns in DISTINCT_SOURCES.items()]
+    found = accidents.groupingSets(sets, *[c for columns in sets for c in columns]).agg(*member).checkpoint(eager=True)
+    return {name: found.where(F.col(name) == 0).select(*columns) for name, columns in DISTINCT_SOURCES.items()}
+
+
 def places_dimension(accidents: DataFrame) -> DataFrame:
     return accidents.select(
         F.col("Accident_Index").alias("Accident_ID"),
@@ -239,11 +259,12 @@ def warehouse_tables(accidents: DataFrame, vehicles: DataFrame, casualties: Data
                      driver_block: int = DRIVER_BLOCK) -> dict[str, DataFrame]:
     """The six tables from bound inputs, sharing one Driver_ID assignment; fact last."""
     keyed = key_vehicles(vehicles)
+    sources = distinct_sources(accidents)
     return {
-        "dim_roads": roads_dimension(accidents),
-        "dim_conditions": conditions_dimension(accidents),
+        "dim_roads": roads_dimension(sources["dim_roads"]),
+        "dim_conditions": conditions_dimension(sources["dim_conditions"]),
         "dim_places": places_dimension(accidents),
-        "dim_dates": dates_dimension(accidents),
+        "dim_dates": dates_dimension(sources["dim_dates"]),
         "dim_drivers": drivers_dimension(keyed),
         "fact_accidents": accident_fact(accidents, keyed, casualties, driver_block),
     }

@@ -107,3 +107,28 @@ def test_fact_keys_resolve_in_their_dimensions(spark, odd_dir):
     assert tables["dim_places"].count() == spark.read.parquet(f"{odd_dir}/accidents.parquet").count()
     assert tables["dim_drivers"].count() == spark.read.parquet(f"{odd_dir}/vehicles.parquet").count()
     assert tables["dim_drivers"].select("Driver_ID").distinct().count() == tables["dim_drivers"].count()
+
+
+def test_distinct_dimensions_come_from_one_reading(spark, small_dir):
+    tables = wh.warehouse_tables(wh.scan_accidents(spark, small_dir), wh.scan_vehicles(spark, small_dir),
+                                 wh.scan_casualties(spark, small_dir))
+    assert tables["dim_places"].inputFiles()
+    for name in wh.DISTINCT_SOURCES:
+        assert tables[name].inputFiles() == []  # made from rows found before, not from the accidents again
+
+
+@pytest.mark.parametrize("rows", [
+    [],
+    # Repeated rows, rows of NULLs, and -1 beside 0, which conditions treat alike.
+    [(5, 1, 3, -1, 2, 0, "01/02/2020", 7), (5, 1, 3, 0, 2, -1, "01/02/2020", 7), (5, 1, 3, 0, 2, -1, "01/02/2020", 7),
+     (None,) * 8, (None,) * 8, (None, 1, 3, None, 2, 0, "", None), (5, None, 3, 1, None, 0, None, 7)],
+])
+def test_distinct_sources_give_the_same_dimensions(spark, rows):
+    columns = [c for columns in wh.DISTINCT_SOURCES.values() for c in columns]
+    accidents = spark.createDataFrame(rows, ", ".join(f"{c} {'string' if c == 'Date' else 'int'}" for c in columns))
+    sources = wh.distinct_sources(accidents)
+    for name, build in (("dim_roads", wh.roads_dimension), ("dim_conditions", wh.conditions_dimension),
+                        ("dim_dates", wh.dates_dimension)):
+        got, want = build(sources[name]), build(accidents)
+        assert got.schema == want.schema
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
