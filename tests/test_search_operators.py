@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.cores import core_numbers
 from starmart.operators.itemsets import frequent_itemsets
@@ -71,6 +72,40 @@ def test_every_close_pair_is_found_once(spark, max_km, apart):
     assert sorted(got) == expected and (expected or not max_km)
 
 
+def test_close_pairs_where_cells_meet(spark):
+    # The corners and edges of the views in which cells are squares, the poles and the date line.
+    corners = [(45.0, 35.2643897), (-135.0, -35.2643897), (45.0, 0.0), (0.0, 45.0), (90.0, 45.0), (180.0, 0.0), (0.0, 90.0), (7.0, -90.0)]
+    r, rows = random.Random(4), []
+    for lon, lat in corners:
+        for _ in range(25):
+            x, y = lon + r.uniform(-0.01, 0.01), max(-90.0, min(90.0, lat + r.uniform(-0.01, 0.01)))
+            rows.append((len(rows), x - 360 if x > 180 else x, y, r.randint(0, 9)))
+    # An index that is missing or repeated makes no pair with itself.
+    rows += [(None, 45.0, 0.0, 1), (0, *rows[0][1:])]
+    df = spark.createDataFrame(rows, "id int, Longitude double, Latitude double, t long")
+    got = [tuple(sorted((x["a"]["id"], x["b"]["id"]))) for x in close_pairs(df, "id", "t", 1.0, 4).collect()]
+    expected = [tuple(sorted((a[0], b[0]))) for a, b in itertools.combinations([x for x in rows if x[0] is not None], 2)
+                if a[0] != b[0] and abs(a[3] - b[3]) <= 4 and km(a[1:3], b[1:3]) <= 1]
+    assert sorted(got) == sorted(expected) and len(got) > 500
+
+
+def test_search_for_accidents_recorded_twice_sends_no_details(spark, tmp_path, monkeypatch):
+    # Made-up accidents: A1 was corrected and then agrees with A2 but for its severity; A3 has no partner.
+    old, new = dt.datetime(2021, 1, 1), dt.datetime(2021, 1, 8)
+    rows = [("A1", 1.0, 52.0, "01/01/2021", "10:00", 1, None, old, "e1"), ("A1", 1.0, 52.0, "01/01/2021", "10:00", 2, None, new, "e2"),
+            ("A1", 1.0, 52.0, "01/01/2021", "10:00", 2, None, new, "e2"), ("A2", 1.0, 52.0, "01/01/2021", "10:30", 3, None, old, "e1"),
+            ("A3", 1.0, 53.0, "01/01/2021", "10:30", 3, None, old, "e1"), ("A4", None, None, "01/01/2021", "10:30", 3, None, old, "e1")]
+    columns = "Accident_Index string, Longitude double, Latitude double, Date string, Time string, Accident_Severity int, "
+    df = spark.createDataFrame(rows, columns + "Road_Type int, Loaded_At timestamp, Source_File string")
+    rest = [F.lit(None).cast("int").alias(c) for c in spatial.COMPARED_COLUMNS if c not in df.columns]
+    df.select("*", *rest).write.parquet(str(tmp_path / "accidents.parquet"))
+    sent = []
+    monkeypatch.setattr(spatial, "close_pairs", lambda records, *a: sent.append(records.columns) or close_pairs(records, *a))
+    got = spatial.accidents_recorded_twice(spark, str(tmp_path)).collect()
+    assert [tuple(x) for x in got] == [("A1", "A2", 0.0, 30, ["Accident_Severity"])]
+    assert not set(sent[0]) & set(spatial.COMPARED_COLUMNS)
+
+
 def test_dense_clusters_store_no_pairs(spark, tmp_path, monkeypatch):
     # Made-up accidents: 70 within some metres and days, one at their edge, and one far away.
     day = dt.datetime(2021, 1, 1)
