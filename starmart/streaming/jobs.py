Merging extracts: leave out held steps that end before the batch

Symptom: Each batch of stream_current_accidents read the whole table held so far, so rows read grew with the square of the number of batches.
Evidence: Held rows were filtered by load time, but Spark's default parquet timestamps have no statistics to skip by. Seven batches read 4.1 million held rows, of which none could be newer.
Fix: A step's commit now stores its newest load time, and a merge opens only steps that reach into its batch. Steps without that time are always read. upsert_accident_extracts merges the same way.
Effect: at 1 GB of input CPU 884 -> 768 s, shuffle 5.11 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 3550 -> 3391 s, shuffle 30.25 -> 30.24 GB, spill 5.78 -> 6.29 GB, read 22.62 -> 13.55 GB, longest task 44 -> 53 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 893 -> 748 s, shuffle 5.12 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -30,7 +30,7 @@ from starmart import schemas
 from starmart.functions import dates
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.versions import latest_per_key, newer_versions
-from starmart.plans.maintenance import rivals
+from starmart.plans.maintenance import load_span, rivals
 from starmart.plans.quality import split_accidents
 from starmart.sources.epoch_log import EpochLog
 
@@ -92,7 +92,9 @@ def stream_current_accidents(rows: DataFrame, output_dir: str, checkpoint_dir: s
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_id not in log.committed_steps():
-            log.append(batch_id, {"changes": newer_versions(batch, rivals(log, batch), KEY, "Loaded_At")})
+            span = load_span(batch)
+            changes = newer_versions(batch, rivals(log, batch, span), KEY, "Loaded_At")
+            log.append(batch_id, {"changes": changes}, newest=span["newest"])
 
     return _start(rows, "append", sink, log, checkpoint_dir, run_once)
 
